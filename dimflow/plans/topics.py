@@ -67,6 +67,16 @@ def land(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def land_topics(spark: SparkSession, registry: Registry, raw_readings: DataFrame, raw_devices: DataFrame) -> Topics:
+    """Decode and land two topic frames (for topics built by a job itself)."""
+    session.prepare(spark)
+    t = classify(registry, raw_readings, raw_devices)
+    return Topics(
+        registry, raw_readings, raw_devices,
+        land(spark, t.readings, "landed_readings"), land(spark, t.devices, "landed_devices"),
+    )
+
+
 _LANDED: dict[tuple[str, str], tuple[str, str, Registry]] = {}
 
 
