@@ -190,3 +190,23 @@ def multiset_difference(expected: DataFrame, actual: DataFrame) -> DataFrame:
         F.sum(F.greatest(F.col("e") - F.col("a"), F.lit(0))).cast("long").alias("missing"),
         F.sum(F.greatest(F.col("a") - F.col("e"), F.lit(0))).cast("long").alias("extra"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# canonical join: the dimension takes each key's least (d_desc,
+# optx_hostname, device) triple, nulls first; the tests compare both.
+
+CANONICAL_JOIN_SQL = """
+WITH facts AS (
+  SELECT substr(_id, 1, 23) AS join_key, _id, ip, m_label, m_max, m_val,
+         strftime(make_timestamp(m_time::BIGINT * 1000000), '%Y-%m-%d %H:%M:%S') AS m_time
+  FROM metric_dump
+), dim AS (
+  SELECT substr(_id, 1, 23) AS join_key, d_desc, optx_hostname, device
+  FROM metric_dump WHERE _id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY substr(_id, 1, 23)
+          ORDER BY d_desc ASC NULLS FIRST, optx_hostname ASC NULLS FIRST, device ASC NULLS FIRST) = 1
+)
+SELECT f.join_key, f._id, f.ip, f.m_label, f.m_max, f.m_val, f.m_time, d.d_desc, d.optx_hostname, d.device
+FROM facts f JOIN dim d USING (join_key)
+"""

@@ -133,3 +133,53 @@ def throughput_report(spark: SparkSession, folder: str) -> DataFrame:
     """Throughput every 1,000 records of each run."""
     runs, log = _inputs(spark, folder)
     return throughput_from_log(runs, log)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) that
+# states what the reports above return; the tests compare both.
+
+RUN_SUMMARY_SQL = """
+SELECT r.run_id, r.mode, coalesce(e.records, 0) AS records, e.first_emit, e.last_emit,
+       epoch_ms(e.first_emit) - epoch_ms(r.started_at) AS startup_ms,
+       CASE WHEN epoch_ms(e.last_emit) - epoch_ms(e.first_emit) <> 0
+            THEN coalesce(e.records, 0) / (epoch_ms(e.last_emit) - epoch_ms(e.first_emit)) * 1000.0 END AS rate,
+       CASE WHEN epoch_ms(e.last_emit) - epoch_ms(r.started_at) <> 0
+            THEN coalesce(e.records, 0) / (epoch_ms(e.last_emit) - epoch_ms(r.started_at)) * 1000.0 END AS rate_with_startup
+FROM join_runs r
+LEFT JOIN (SELECT run_id, count(*) AS records, min(emitted_at) AS first_emit, max(emitted_at) AS last_emit
+           FROM emit_log GROUP BY run_id) e USING (run_id)
+"""
+
+EMIT_STALLS_SQL = """
+SELECT run_id, stall_start, stall_end, epoch_ms(stall_end) - epoch_ms(stall_start) AS gap_ms
+FROM (SELECT run_id, emitted_at AS stall_start,
+             lead(emitted_at) OVER (PARTITION BY run_id ORDER BY emitted_at) AS stall_end
+      FROM (SELECT DISTINCT run_id, emitted_at FROM emit_log))
+WHERE epoch_ms(stall_end) - epoch_ms(stall_start) > 1000
+"""
+
+RUNNING_EMIT_COUNT_SQL = """
+SELECT run_id, second, emitted,
+       sum(emitted) OVER (PARTITION BY run_id ORDER BY second)::BIGINT AS total
+FROM (SELECT run_id, date_trunc('second', emitted_at) AS second, count(*) AS emitted
+      FROM emit_log GROUP BY ALL)
+"""
+
+THROUGHPUT_REPORT_SQL = """
+WITH numbered AS (
+  SELECT run_id, epoch_ms(emitted_at) AS t,
+         row_number() OVER (PARTITION BY run_id ORDER BY emitted_at) AS c
+  FROM emit_log
+), marks AS (
+  SELECT n.run_id, n.c, n.t,
+         lag(n.t) OVER (PARTITION BY n.run_id ORDER BY n.c) AS t_prev
+  FROM numbered n WHERE n.c % 1000 = 0
+), firsts AS (
+  SELECT run_id, t AS t1 FROM numbered WHERE c = 1
+)
+SELECT m.run_id, m.c AS total,
+       CASE WHEN m.t - coalesce(m.t_prev, f.t1) <> 0 THEN 1000.0 / (m.t - coalesce(m.t_prev, f.t1)) * 1000 END AS current,
+       CASE WHEN m.t - f.t1 <> 0 THEN m.c / (m.t - f.t1) * 1000.0 END AS average,
+       CASE WHEN m.t - epoch_ms(r.started_at) <> 0 THEN m.c / (m.t - epoch_ms(r.started_at)) * 1000.0 END AS with_startup
+FROM marks m JOIN firsts f USING (run_id) JOIN join_runs r USING (run_id)
+"""

@@ -69,3 +69,35 @@ def decode(value: bytes | None, schemas: dict[int, list]):
     if pos != len(value):
         return "bad_body", sid, None
     return None, sid, rec
+
+
+def _zigzag_varint(n: int) -> bytes:
+    z = (n << 1) ^ (n >> 63)
+    out = bytearray()
+    while True:
+        b = z & 0x7F
+        z >>= 7
+        if z:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def encode(schema_id: int, fields, record: dict) -> bytes:
+    """Frame a record: magic byte, big-endian id, body (fields as parse_fields gives)."""
+    out = bytearray(b"\x00" + struct.pack(">i", schema_id))
+    for name, base, vb, nb in fields:
+        v = record.get(name)
+        if v is None:
+            out += _zigzag_varint(nb)
+            continue
+        out += _zigzag_varint(vb)
+        if base == "string":
+            b = v.encode("utf-8")
+            out += _zigzag_varint(len(b)) + b
+        elif base == "double":
+            out += struct.pack("<d", v)
+        else:
+            raise ValueError(base)
+    return bytes(out)
