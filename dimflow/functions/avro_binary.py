@@ -2,22 +2,23 @@
 
 A framed record is a zero byte, the writer schema's id as four big-endian
 bytes, and the Avro binary body of the record.  Decoding and encoding are
-built from built-in functions only, so they run inside whole-stage code
-generation on the executors: no rows travel to Python.
+both run on the executors, partition by partition.
 
 Supported field types are the unions of ``null`` with ``string``, ``bytes``,
 ``double``, ``float``, ``long``, ``int`` or ``boolean`` (and those types
 without a union), which covers every record the topics carry.
 
-Decoding a body walks the fields in schema order: each field's start
-position is a column computed from the previous one, and every read checks
-that it stays inside the value.  A body is valid only when the walk ends
-exactly at the last byte and every string is valid UTF-8.
+Encoding builds the bytes with built-in functions (concatenation, hex and
+bit arithmetic), so it runs inside generated code.  Decoding walks each
+body field by field in an Arrow-batched map over the partitions; a body is
+valid only when the walk ends exactly at the last byte and every string is
+valid UTF-8.
 """
 
 from __future__ import annotations
 
 import json
+import struct
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -117,11 +118,6 @@ def _band(a: Column, b: Column) -> Column:
     return a.bitwiseAND(b)
 
 
-def _byte_at(value: Column, pos: Column) -> Column:
-    """Unsigned byte at 1-based ``pos``; null when past the end."""
-    return F.conv(F.hex(value.substr(pos, F.lit(1))), 16, 10).cast("int")
-
-
 def _uint_be(hex_text: Column) -> Column:
     return F.conv(hex_text, 16, 10).cast("long")
 
@@ -144,93 +140,70 @@ def frame_ok(value: Column) -> Column:
     )
 
 
-def _with_varint(
-    df: DataFrame, value: Column, size: Column, pos: Column, max_bytes: int, name: str
-) -> tuple[DataFrame, Column, Column]:
-    """Read the zig-zag varint at ``pos`` into columns ``{name}_v`` and ``{name}_n``.
+def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
+    """Zig-zag varint at ``pos``: (value, next position); IndexError past the end."""
+    raw = shift = 0
+    for _ in range(10):
+        b = buf[pos]
+        pos += 1
+        raw |= (b & 0x7F) << shift
+        if b < 0x80:
+            return (raw >> 1) ^ -(raw & 1), pos
+        shift += 7
+    raise ValueError("varint longer than 10 bytes")
 
-    ``{name}_v`` is the decoded long and ``{name}_n`` the number of bytes it
-    takes; both are null when the bytes run out or the varint is too long.
-    The bytes are fetched as 5-byte big-endian windows, one ``conv`` each.
-    """
-    windows = (max_bytes + 4) // 5
-    for w in range(windows):
-        text = F.rpad(F.hex(value.substr(pos + F.lit(5 * w), F.lit(5))), 10, "0")
-        df = df.withColumn(f"{name}_w{w}", _uint_be(text))
-
-    def byte(i: int) -> Column:
-        window = F.col(f"{name}_w{i // 5}")
-        return _band(F.shiftright(window, 8 * (4 - i % 5)), F.lit(255))
-
-    count = None
-    for i in range(max_bytes):
-        ends_here = (pos + F.lit(i) <= size) & (byte(i) < 128)
-        count = F.when(ends_here, F.lit(i + 1)) if count is None else count.when(ends_here, F.lit(i + 1))
-    df = df.withColumn(f"{name}_n", count)
-    n = F.col(f"{name}_n")
-    raw = F.lit(0).cast("long")
-    for i in range(max_bytes):
-        part = F.shiftleft(_band(byte(i), F.lit(127)), 7 * i)
-        raw = raw + F.when(F.lit(i) < n, part).otherwise(F.lit(0).cast("long"))
-    decoded = F.shiftrightunsigned(raw, 1).bitwiseXOR(-_band(raw, F.lit(1).cast("long")))
-    df = df.withColumn(f"{name}_v", F.when(n.isNotNull(), decoded))
-    df = df.drop(*[f"{name}_w{w}" for w in range(windows)])
-    return df, F.col(f"{name}_v"), n
-
-
-def _double_le(value: Column, pos: Column) -> Column:
-    """IEEE 754 double from 8 little-endian bytes at ``pos``, by exact arithmetic."""
-    return _double_from_hex(_swap_hex(F.hex(value.substr(pos, F.lit(8))), 8))
-
-
-def _double_from_hex(h: Column) -> Column:
-    """IEEE 754 double from its 16 big-endian hex digits."""
-    hi = _uint_be(h.substr(1, 8))
-    lo = _uint_be(h.substr(9, 8))
-    sign = F.shiftright(hi, 31)
-    exp = _band(F.shiftright(hi, 20), F.lit(2047))
-    mant = _band(hi, F.lit(0xFFFFF)).cast("double") * F.lit(4294967296.0) + lo.cast("double")
-    mag = (
-        F.when(exp == 0, mant * F.pow(F.lit(2.0), F.lit(-1074.0)))
-        .when(exp == 2047, F.when(mant == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
-        .otherwise((F.lit(1.0) + mant / F.lit(float(2**52))) * F.pow(F.lit(2.0), (exp - 1023).cast("double")))
-    )
-    return F.when(sign == 1, -mag).otherwise(mag)
-
-
-def _float_le(value: Column, pos: Column) -> Column:
-    """IEEE 754 float from 4 little-endian bytes at ``pos``."""
-    bits = _uint_be(_swap_hex(F.hex(value.substr(pos, F.lit(4))), 4))
-    sign = F.shiftright(bits, 31)
-    exp = _band(F.shiftright(bits, 23), F.lit(255))
-    mant = _band(bits, F.lit(0x7FFFFF)).cast("double")
-    mag = (
-        F.when(exp == 0, mant * F.pow(F.lit(2.0), F.lit(-149.0)))
-        .when(exp == 255, F.when(mant == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
-        .otherwise((F.lit(1.0) + mant / F.lit(float(2**23))) * F.pow(F.lit(2.0), (exp - 127).cast("double")))
-    )
-    return F.when(sign == 1, -mag).otherwise(mag).cast("float")
-
-
-# --------------------------------------------------------------------------
-# decoding
-# --------------------------------------------------------------------------
 
-def _chains(versions: list[RecordSchema]) -> list[tuple[tuple[Field, ...], list[RecordSchema]]]:
-    """Group versions whose field lists are prefixes of one another.
+def decode_value(value: bytes | None, layouts: dict[int, list[tuple]]) -> tuple:
+    """Decode one framed value: (schema_id, known, ok, record or None).
 
-    Positions depend only on the sequence of fields, so one walk over the
-    longest list decodes every version that is a prefix of it.
+    ``layouts`` maps a schema id to its fields as (name, type, value branch,
+    null branch).  ``ok`` holds only when the body is exactly one record of
+    that schema with valid UTF-8 strings.
     """
-    chains: list[tuple[tuple[Field, ...], list[RecordSchema]]] = []
-    for v in sorted(versions, key=lambda s: -len(s.fields)):
-        for fields, members in chains:
-            if fields[: len(v.fields)] == v.fields:
-                members.append(v)
-                break
-        else:
-            chains.append((v.fields, [v]))
-    return chains
+    if value is None or len(value) < FRAME_HEADER or value[0] != MAGIC_BYTE:
+        return None, False, False, None
+    sid = int.from_bytes(value[1:5], "big", signed=True)
+    layout = layouts.get(sid)
+    if layout is None:
+        return sid, False, False, None
+    pos, end, rec = FRAME_HEADER, len(value), {}
+    try:
+        for name, typ, value_branch, null_branch in layout:
+            if value_branch is not None:
+                branch, pos = _read_long(value, pos)
+                if branch == null_branch:
+                    rec[name] = None
+                    continue
+                if branch != value_branch:
+                    return sid, True, False, None
+            if typ in ("string", "bytes"):
+                length, pos = _read_long(value, pos)
+                if length < 0 or pos + length > end:
+                    return sid, True, False, None
+                raw = value[pos:pos + length]
+                rec[name] = raw.decode("utf-8") if typ == "string" else raw
+                pos += length
+            elif typ in ("double", "float"):
+                width = 8 if typ == "double" else 4
+                if pos + width > end:
+                    return sid, True, False, None
+                rec[name] = struct.unpack_from("<d" if typ == "double" else "<f", value, pos)[0]
+                pos += width
+            elif typ == "boolean":
+                if value[pos] > 1:
+                    return sid, True, False, None
+                rec[name] = value[pos] == 1
+                pos += 1
+            else:
+                num, pos = _read_long(value, pos)
+                if typ == "int" and not -(2**31) <= num < 2**31:
+                    return sid, True, False, None
+                rec[name] = num
+    except (IndexError, ValueError, UnicodeDecodeError):
+        return sid, True, False, None
+    if pos != end:
+        return sid, True, False, None
+    return sid, True, True, rec
 
 
 def decode_framed(
@@ -244,10 +217,17 @@ def decode_framed(
 
     Adds ``schema_id`` (null unless the frame is valid), ``{prefix}_known``
     (the id is one of ``versions``), ``{prefix}_ok`` (the body is exactly one
-    valid record of that version) and one column per ``target`` field, read by
-    name.  A target field that the value's version lacks is null, never its
-    default.  Shared names must have one type in every version.
+    valid record of that version) and one column per ``target`` field, read
+    by name.  A target field that the value's version lacks is null, never
+    its default.  Shared names must have one type in every version.
+
+    Runs as an Arrow-batched map over each partition: the per-record reader
+    is a small helper, the rows stay where Spark partitioned them, and the
+    output is typed columns again.
     """
+    import pyarrow as pa
+    from pyspark.sql.types import StructField, StructType
+
     by_name = {f.name: f for f in target}
     for v in versions:
         for f in v.fields:
@@ -256,112 +236,40 @@ def decode_framed(
                     f"field {f.name} is {f.type} in schema {v.schema_id} "
                     f"but {by_name[f.name].type} in the target"
                 )
-    value = F.col(value_col)
-    out = df.withColumn(f"{prefix}_size", F.octet_length(value))
-    size = F.col(f"{prefix}_size")
-    sid = F.col("schema_id")
-    out = out.withColumn("schema_id", F.when(frame_ok(value), frame_schema_id(value)))
-    out = out.withColumn(f"{prefix}_known", F.coalesce(sid.isin([v.schema_id for v in versions]), F.lit(False)))
-
-    ends: list[tuple[int, str]] = []  # (schema id, end position column)
-    field_cols: dict[str, list[tuple[int, str]]] = {}
-    for ci, (fields, members) in enumerate(_chains(versions)):
-        pos_name = f"{prefix}_c{ci}_p0"
-        out = out.withColumn(
-            pos_name, F.when(sid.isin([m.schema_id for m in members]), F.lit(FRAME_HEADER + 1))
-        )
-        positions = [pos_name]
-        values = []
-        for fi, f in enumerate(fields):
-            p = F.col(pos_name)
-            if f.value_branch is None:
-                is_value, is_null, vstart = p.isNotNull(), F.lit(False), p
-            else:
-                branch = value.substr(p, F.lit(1))
-                is_value = branch == F.unhex(F.lit(f"{2 * f.value_branch:02X}"))
-                is_null = (
-                    branch == F.unhex(F.lit(f"{2 * f.null_branch:02X}"))
-                    if f.null_branch is not None
-                    else F.lit(False)
-                )
-                vstart = p + F.lit(1)
-            val_name = f"{prefix}_c{ci}_f{fi}"
-            next_name = f"{prefix}_c{ci}_p{fi + 1}"
-            if f.type in ("string", "bytes"):
-                out, length, nb = _with_varint(
-                    out, value, size, F.when(is_value, vstart), 5, f"{prefix}_c{ci}_l{fi}"
-                )
-                start = vstart + nb
-                end = start + length  # first byte after the payload
-                fits = (length >= 0) & (end <= size + F.lit(1))
-                payload = value.substr(start, length.cast("int"))
-                if f.type == "string":
-                    good = fits & F.is_valid_utf8(payload.cast("string"))
-                    decoded = payload.cast("string")
-                else:
-                    good, decoded = fits, payload
-                after = end
-            elif f.type in ("double", "float", "boolean"):
-                width = {"double": 8, "float": 4, "boolean": 1}[f.type]
-                fits = vstart + F.lit(width - 1) <= size
-                if f.type == "double":
-                    # materialize the swapped hex first: the bit fields reuse it
-                    hex_name = f"{prefix}_c{ci}_l{fi}_h"
-                    out = out.withColumn(
-                        hex_name,
-                        F.when(is_value, _swap_hex(F.hex(value.substr(vstart, F.lit(8))), 8)),
-                    )
-                    decoded, good = _double_from_hex(F.col(hex_name)), fits
-                elif f.type == "float":
-                    decoded, good = _float_le(value, vstart), fits
-                else:
-                    b = _byte_at(value, vstart)
-                    decoded, good = b == 1, fits & b.isin(0, 1)
-                after = vstart + F.lit(width)
-            else:  # long, int
-                out, num, nb = _with_varint(
-                    out, value, size, F.when(is_value, vstart), 10 if f.type == "long" else 5,
-                    f"{prefix}_c{ci}_l{fi}",
-                )
-                decoded = num if f.type == "long" else num.cast("int")
-                good = nb.isNotNull()
-                if f.type == "int":
-                    good = good & num.between(-(2**31), 2**31 - 1)
-                after = vstart + nb
-            out = out.withColumn(val_name, F.when(is_value & good, decoded)).withColumn(
-                next_name, F.when(is_null, p + F.lit(1)).when(is_value & good, after)
-            )
-            keep = {f"{prefix}_c{ci}_p{len(m.fields)}" for m in members}
-            spent = [c for c in out.columns if c.startswith(f"{prefix}_c{ci}_l{fi}_")]
-            if pos_name not in keep:
-                spent.append(pos_name)
-            out = out.drop(*spent)
-            pos_name = next_name
-            positions.append(next_name)
-            values.append(val_name)
-        for m in members:
-            ends.append((m.schema_id, positions[len(m.fields)]))
-            for fi, f in enumerate(m.fields):
-                field_cols.setdefault(f.name, []).append((m.schema_id, values[fi]))
-
-    ok = None
-    for schema_id, end_col in ends:
-        cond = F.col(end_col) == size + F.lit(1)
-        ok = F.when(sid == schema_id, cond) if ok is None else ok.when(sid == schema_id, cond)
-    out = out.withColumn(f"{prefix}_ok", F.coalesce(ok, F.lit(False)) if ok is not None else F.lit(False))
-    for f in target:
-        expr = None
-        for schema_id, col_name in field_cols.get(f.name, []):
-            expr = (
-                F.when(sid == schema_id, F.col(col_name))
-                if expr is None
-                else expr.when(sid == schema_id, F.col(col_name))
-            )
-        if expr is None:
-            expr = F.lit(None)
-        out = out.withColumn(f.name, F.when(F.col(f"{prefix}_ok"), expr).cast(f.spark_type))
-    scratch = [c for c in out.columns if c.startswith(f"{prefix}_c") or c == f"{prefix}_size"]
-    return out.drop(*scratch)
+    layouts = {
+        v.schema_id: [(f.name, f.type, f.value_branch, f.null_branch) for f in v.fields] for v in versions
+    }
+    added = [
+        StructField("schema_id", IntegerType()),
+        StructField(f"{prefix}_known", BooleanType(), False),
+        StructField(f"{prefix}_ok", BooleanType(), False),
+    ] + [StructField(f.name, f.spark_type) for f in target]
+    out_schema = StructType(list(df.schema.fields) + added)
+    arrow_types = {
+        "string": pa.string(), "bytes": pa.binary(), "double": pa.float64(), "float": pa.float32(),
+        "long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(),
+    }
+    names = [f.name for f in target]
+    types = [arrow_types[f.type] for f in target]
+    value_index = df.columns.index(value_col)
+
+    def decode_batches(batches):
+        for batch in batches:
+            ids, known, ok = [], [], []
+            cols = [[] for _ in names]
+            for value in batch.column(value_index).to_pylist():
+                sid, k, good, rec = decode_value(value, layouts)
+                ids.append(sid)
+                known.append(k)
+                ok.append(good)
+                for i, n in enumerate(names):
+                    cols[i].append(rec.get(n) if rec is not None else None)
+            arrays = list(batch.columns) + [
+                pa.array(ids, pa.int32()), pa.array(known, pa.bool_()), pa.array(ok, pa.bool_()),
+            ] + [pa.array(c, t) for c, t in zip(cols, types)]
+            yield pa.RecordBatch.from_arrays(arrays, names=out_schema.names)
+
+    return df.mapInArrow(decode_batches, out_schema)
 
 
 # --------------------------------------------------------------------------

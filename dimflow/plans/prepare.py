@@ -16,7 +16,7 @@ from dimflow import session
 from dimflow.functions.avro_binary import encode_framed
 from dimflow.functions.keys import format_epoch_seconds, prefix_key
 from dimflow.plans.enrichment import enrich
-from dimflow.plans.topics import classify, land_topics
+from dimflow.plans.topics import classify
 from dimflow.sources import dump_text, tables
 from dimflow.sources.registry import DEVICES_SUBJECT, READINGS_SUBJECT, Registry, load_registry
 
@@ -162,8 +162,8 @@ def reconcile_enriched_to_canonical(spark: SparkSession, folder: str, partitions
     out_dir = session.new_run_dir(spark, "reconcile")
     as_topic(dims, partitions, start).write.mode("errorifexists").parquet(f"{out_dir}/devices")
     as_topic(facts, partitions, start + dt.timedelta(seconds=1)).write.mode("errorifexists").parquet(f"{out_dir}/readings")
-    t = land_topics(
-        spark, registry, spark.read.parquet(f"{out_dir}/readings"), spark.read.parquet(f"{out_dir}/devices")
+    t = classify(
+        registry, spark.read.parquet(f"{out_dir}/readings"), spark.read.parquet(f"{out_dir}/devices")
     )
     canonical = p.joined.select(*JOINED_COLUMNS)
     results = []

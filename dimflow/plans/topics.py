@@ -45,7 +45,21 @@ class Topics:
         return decode.quarantine(self.readings, self.devices)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its files give fewer partitions.
+
+    Decoding is CPU work per message; a large input already arrives in many
+    file splits and is left alone, while a small one (a single row group)
+    would otherwise decode in one task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def classify(registry: Registry, raw_readings: DataFrame, raw_devices: DataFrame) -> Topics:
+    raw_readings, raw_devices = spread(raw_readings), spread(raw_devices)
     return Topics(
         registry,
         raw_readings,
@@ -55,46 +69,12 @@ def classify(registry: Registry, raw_readings: DataFrame, raw_devices: DataFrame
     )
 
 
-def land(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
-
-    Decoded topics are landed before they are queried: every later filter or
-    join then reads typed columns, and the plan (and its lineage) stops at
-    the landed table instead of carrying the byte-level decoding along.
-    """
-    path = session.new_run_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
-def land_topics(spark: SparkSession, registry: Registry, raw_readings: DataFrame, raw_devices: DataFrame) -> Topics:
-    """Decode and land two topic frames (for topics built by a job itself)."""
-    session.prepare(spark)
-    t = classify(registry, raw_readings, raw_devices)
-    return Topics(
-        registry, raw_readings, raw_devices,
-        land(spark, t.readings, "landed_readings"), land(spark, t.devices, "landed_devices"),
-    )
-
-
-_LANDED: dict[tuple[str, str], tuple[str, str, Registry]] = {}
-
-
 def load_topics(spark: SparkSession, folder: str) -> Topics:
-    """Read both topics and the registry from ``folder``, decoded and landed.
-
-    Landing happens once per application and folder; later calls reuse the
-    landed tables.
-    """
+    """Read both topics and the registry from ``folder``, decoded and classified."""
     session.prepare(spark)
-    raw_readings = tables.read_table(spark, folder, tables.READING_MESSAGES)
-    raw_devices = tables.read_table(spark, folder, tables.DEVICE_CHANGES)
-    cache_key = (spark.sparkContext.applicationId, folder)
-    if cache_key not in _LANDED:
-        registry = load_registry(tables.read_table(spark, folder, tables.SCHEMA_VERSIONS))
-        t = classify(registry, raw_readings, raw_devices)
-        r = land(spark, t.readings, "landed_readings")
-        d = land(spark, t.devices, "landed_devices")
-        _LANDED[cache_key] = (r.inputFiles()[0].rsplit("/", 1)[0], d.inputFiles()[0].rsplit("/", 1)[0], registry)
-    r_path, d_path, registry = _LANDED[cache_key]
-    return Topics(registry, raw_readings, raw_devices, spark.read.parquet(r_path), spark.read.parquet(d_path))
+    registry = load_registry(tables.read_table(spark, folder, tables.SCHEMA_VERSIONS))
+    return classify(
+        registry,
+        tables.read_table(spark, folder, tables.READING_MESSAGES),
+        tables.read_table(spark, folder, tables.DEVICE_CHANGES),
+    )

@@ -10,7 +10,7 @@ import reference_joins as RJ
 from compare import assert_same, spark_rows
 from conftest import data_dir
 from dimflow.plans import enrichment as E
-from dimflow.plans.topics import land_topics
+from dimflow.plans.topics import classify
 from dimflow.sources.registry import load_registry
 
 COLS = ["join_key", "_id", "ip", "m_label", "m_max", "m_val", "m_time", "unit",
@@ -100,7 +100,7 @@ def _hand_topics(spark, folder):
         F.when(F.col("desc").isNotNull(), encode_framed(ds, {"join_key": F.col("k"), "d_desc": F.col("desc")})).alias("value"),
         "topic", "partition", "offset", "timestamp",
     )
-    return land_topics(spark, reg, r, d)
+    return classify(reg, r, d)
 
 
 def test_hand_worked_history(spark):
