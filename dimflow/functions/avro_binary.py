@@ -34,6 +34,10 @@ from pyspark.sql.types import (
     StringType,
 )
 
+from dimflow.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 MAGIC_BYTE = 0  # first byte of every framed record
 FRAME_HEADER = 5  # magic byte plus four-byte schema id
 

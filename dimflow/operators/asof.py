@@ -84,8 +84,9 @@ def match_versions(
     first message) and ``has_dim`` (the key had any message at all).  One
     output row per input fact.
     """
-    lo_day = bounds.select(F.min(F.date_trunc(DAY, "timestamp"))).scalar()
-    hi_day = bounds.select(F.max(F.date_trunc(DAY, "timestamp"))).scalar()
+    day = F.date_trunc(DAY, "timestamp")
+    span = bounds.select(F.struct(F.min(day).alias("lo"), F.max(day).alias("hi"))).scalar()
+    lo_day, hi_day = span.getField("lo"), span.getField("hi")
     spread = _spread_by_day(dimension_intervals(changes, fields), lo_day, hi_day)
     spread = spread.select(
         F.col("key").alias("__k"), F.col("day").alias("__day"),
