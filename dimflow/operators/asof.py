@@ -55,7 +55,15 @@ def dimension_intervals(changes: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
-def _spread_by_day(intervals: DataFrame, lo_day: Column, hi_day: Column) -> DataFrame:
+def _spread_by_day(intervals: DataFrame, span: Column) -> DataFrame:
+    """One row per interval and UTC day it covers.
+
+    ``span`` is a struct (lo, hi) of the first and last day of the facts:
+    open intervals run to ``hi``, and the key's first interval reaches back
+    to ``lo`` so that facts arriving before it can be released against it.
+    """
+    with_span = intervals.withColumn("__span", span)
+    lo_day, hi_day = F.col("__span.lo"), F.col("__span.hi")
     start = F.when(F.col("is_first"), F.least(lo_day, F.date_trunc(DAY, "valid_from"))).otherwise(
         F.date_trunc(DAY, "valid_from")
     )
@@ -63,9 +71,9 @@ def _spread_by_day(intervals: DataFrame, lo_day: Column, hi_day: Column) -> Data
         F.date_trunc(DAY, F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"))
     )
     end = F.greatest(end, start)
-    return intervals.withColumn(
+    return with_span.withColumn(
         "day", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY")))
-    )
+    ).drop("__span")
 
 
 def match_versions(
@@ -86,8 +94,7 @@ def match_versions(
     """
     day = F.date_trunc(DAY, "timestamp")
     span = bounds.select(F.struct(F.min(day).alias("lo"), F.max(day).alias("hi"))).scalar()
-    lo_day, hi_day = span.getField("lo"), span.getField("hi")
-    spread = _spread_by_day(dimension_intervals(changes, fields), lo_day, hi_day)
+    spread = _spread_by_day(dimension_intervals(changes, fields), span)
     spread = spread.select(
         F.col("key").alias("__k"), F.col("day").alias("__day"),
         "valid_from", "valid_to", "is_first", "dim", "first_dim",

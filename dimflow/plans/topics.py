@@ -59,13 +59,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def classify(registry: Registry, raw_readings: DataFrame, raw_devices: DataFrame) -> Topics:
-    raw_readings, raw_devices = spread(raw_readings), spread(raw_devices)
     return Topics(
         registry,
         raw_readings,
         raw_devices,
-        decode.classify_readings(raw_readings, registry),
-        decode.classify_device_changes(raw_devices, registry),
+        decode.classify_readings(spread(raw_readings), registry),
+        decode.classify_device_changes(spread(raw_devices), registry),
     )
 
 

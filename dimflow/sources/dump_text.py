@@ -108,3 +108,24 @@ def line_quality(parsed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("status") == EMPTY, 1)).alias("empty"),
         F.max("has_bom").alias("has_bom"),
     )
+
+
+def read_dump_files(spark, path: str) -> DataFrame:
+    """Read raw dump text files as (file, line_no, line) rows.
+
+    Each file is read whole (a dump file is a bounded unit cut by its
+    producer) so that lines keep their numbers; the header is line 1.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("path"), "value"
+    )
+    return file_lines(files)
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """(file, line_no, line) from whole-file rows ``(path, value)``."""
+    text = F.regexp_replace("value", "\n$", "")
+    return files.select(
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("file"),
+        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
+    ).select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")

@@ -22,15 +22,6 @@ from dimflow.sources import dump_text
 JOINED_COLUMNS = ["join_key", "_id", "ip", "m_label", "m_max", "m_val", "m_time", "d_desc", "optx_hostname", "device"]
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """(file, line_no, line) from whole-file rows ``(path, value)``."""
-    text = F.regexp_replace("value", "\n$", "")
-    return files.select(
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file"),
-        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
-    ).select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-
-
 def read_files(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the files of ``folder``, one row per file, in arrival order."""
     return (
@@ -53,7 +44,7 @@ def start_ingest(spark: SparkSession, files: DataFrame, out_dir: str, trigger: d
     """Start the incremental preparation; outputs below ``out_dir``."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        parsed = dump_text.parse_lines(file_lines(batch)).persist()
+        parsed = dump_text.parse_lines(dump_text.file_lines(batch)).persist()
         dump_text.bad_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/bad_lines/batch_id={batch_id}")
         rows = parsed.where(F.col("status") == dump_text.GOOD).withColumn("join_key", prefix_key(F.col("_id")))
         facts = rows.select(

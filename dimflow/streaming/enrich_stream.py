@@ -170,7 +170,10 @@ def start_enrichment(
     rows, bad = join_input(messages, registry, definition)
     schema = output_schema(registry, definition, output_schema_id)
     enriched = merged_rows(stateful_join(rows, registry, mode), registry, definition)
-    out = output_messages(enriched, schema, mode, definition)
+    # running count of enriched records, reported with each micro-batch's progress
+    out = output_messages(enriched, schema, mode, definition).observe(
+        f"enriched_{mode}", F.count(F.lit(1)).alias("records")
+    )
     trig = trigger or {"availableNow": True}
     spark.createDataFrame(
         [(ENRICHED_SUBJECT, 1, output_schema_id, record_schema_json(

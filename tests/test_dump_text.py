@@ -41,3 +41,14 @@ def test_line_rules(spark):
     q = quality["f1"]
     assert (q.lines, q.good, q.bad, q.empty, q.has_bom) == (10, 3, 4, 2, True)
     assert q.lines == 1 + q.good + q.bad + q.empty
+
+
+def test_read_dump_files_round_trip(spark, tmp_path):
+    # made-up dump file for the test, with a byte-order mark, CRLF endings and an empty line
+    text = "\ufeff" + HEADER + "\r\n" + "k:1|1.1.1.1|m|1|2|3|d|h|x\r\n" + "\r\n" + "k:2|1.1.1.1|m|1|2|3|d|h|x\r\n"
+    (tmp_path / "dump-a.txt").write_bytes(text.encode("utf-8"))
+    rows = dump_text.read_dump_files(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r.file, r.line_no) for r in rows] == [("dump-a.txt", i) for i in range(1, 5)]
+    parsed = dump_text.parse_lines(dump_text.read_dump_files(spark, str(tmp_path)))
+    q = dump_text.line_quality(parsed).collect()[0]
+    assert (q.lines, q.good, q.bad, q.empty, q.has_bom) == (4, 2, 0, 1, True)
