@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.operators.ordering import sequence_by_key
+from dimflow.operators.ordering import sequence_by_key, time_bucket
 
 DAY = "day"
 
@@ -40,11 +40,14 @@ def dimension_intervals(changes: DataFrame, fields: list[str]) -> DataFrame:
     """
     payload = F.struct("tombstone", *fields)
     pos = F.struct("partition", "offset")
-    per_ts = changes.groupBy("key", "timestamp").agg(
+    # one shuffle by (key, day) serves the per-timestamp collapse, the
+    # in-day window and the per-day summary of the ordering helper
+    bucketed = changes.withColumn("__bucket", time_bucket(F.col("timestamp"), DAY)).repartition("key", "__bucket")
+    per_ts = bucketed.groupBy("key", "__bucket", "timestamp").agg(
         F.max_by(payload, pos).alias("dim"),
         F.min_by(payload, pos).alias("first_dim"),
     )
-    seq = sequence_by_key(per_ts, ["key"], ["timestamp"], "timestamp", lead_cols=("timestamp",))
+    seq = sequence_by_key(per_ts, ["key"], ["timestamp"], "timestamp", lead_cols=("timestamp",), unit=DAY)
     return seq.select(
         "key",
         F.col("timestamp").alias("valid_from"),

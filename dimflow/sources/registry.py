@@ -42,5 +42,6 @@ class Registry:
 
 def load_registry(schema_versions: DataFrame) -> Registry:
     """Parse every registered schema; the table is bounded, so it is collected."""
-    rows = schema_versions.select("subject", "version", "id", "schema").distinct().collect()
-    return Registry(tuple(parse_schema(r.subject, r.version, r.id, r.schema) for r in rows))
+    rows = schema_versions.select("subject", "version", "id", "schema").collect()
+    unique = {(r.subject, r.version, r.id, r.schema): r for r in rows}
+    return Registry(tuple(parse_schema(r.subject, r.version, r.id, r.schema) for r in unique.values()))
