@@ -56,28 +56,31 @@ def split_dump(dump: DataFrame) -> Prepared:
     return Prepared(facts, dimension, joined)
 
 
-def write_prepared(p: Prepared, out_dir: str) -> None:
-    """Write facts and dimension as Avro, the join as CSV and JSON; never overwrite."""
+def write_prepared(spark: SparkSession, p: Prepared, out_dir: str) -> DataFrame:
+    """Write facts and dimension as Avro, the join as CSV and JSON; never overwrite.
+
+    The join is sorted once into Parquet; the CSV and JSON copies are then
+    map-only rewrites of those files, which keep their order.  Returns the
+    sorted join as written.
+    """
     p.facts.write.mode("errorifexists").format(AVRO).save(f"{out_dir}/facts")
     (
         p.dimension.orderBy(F.col("device").asc_nulls_first())
         .coalesce(MAX_DIMENSION_FILES)
         .write.mode("errorifexists").format(AVRO).save(f"{out_dir}/dimension")
     )
-    ordered = p.joined.orderBy(F.col("_id").asc_nulls_first())
-    ordered.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/canonical_csv")
-    ordered.write.mode("errorifexists").json(f"{out_dir}/canonical_json")
+    p.joined.orderBy(F.col("_id").asc_nulls_first()).write.mode("errorifexists").parquet(f"{out_dir}/canonical")
+    canonical = spark.read.parquet(f"{out_dir}/canonical")
+    canonical.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/canonical_csv")
+    canonical.write.mode("errorifexists").json(f"{out_dir}/canonical_json")
+    return canonical.select(*JOINED_COLUMNS)
 
 
 def prepare_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Split the wide dump, write the outputs, and return the joined rows."""
     session.prepare(spark)
     p = split_dump(tables.read_table(spark, folder, tables.METRIC_DUMP))
-    out_dir = session.new_run_dir(spark, "prepare_dump")
-    write_prepared(p, out_dir)
-    return spark.read.format(AVRO).load(f"{out_dir}/facts").join(
-        spark.read.format(AVRO).load(f"{out_dir}/dimension"), "join_key", "inner"
-    ).select(*JOINED_COLUMNS)
+    return write_prepared(spark, p, session.new_run_dir(spark, "prepare_dump"))
 
 
 def prepare_dump_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,10 +90,7 @@ def prepare_dump_text(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = session.new_run_dir(spark, "prepare_dump_text")
     dump_text.bad_lines(parsed).write.mode("errorifexists").parquet(f"{out_dir}/bad_lines")
     p = split_dump(dump_text.good_rows(parsed))
-    write_prepared(p, out_dir)
-    return spark.read.format(AVRO).load(f"{out_dir}/facts").join(
-        spark.read.format(AVRO).load(f"{out_dir}/dimension"), "join_key", "inner"
-    ).select(*JOINED_COLUMNS)
+    return write_prepared(spark, p, out_dir)
 
 
 def dump_line_quality(spark: SparkSession, folder: str) -> DataFrame:
