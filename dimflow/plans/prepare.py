@@ -79,14 +79,14 @@ def write_prepared(spark: SparkSession, p: Prepared, out_dir: str) -> DataFrame:
 def prepare_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Split the wide dump, write the outputs, and return the joined rows."""
     session.prepare(spark)
-    p = split_dump(tables.read_table(spark, folder, tables.METRIC_DUMP))
+    p = split_dump(tables.read_spread(spark, folder, tables.METRIC_DUMP))
     return write_prepared(spark, p, session.new_run_dir(spark, "prepare_dump"))
 
 
 def prepare_dump_text(spark: SparkSession, folder: str) -> DataFrame:
     """Parse raw dump files, quarantine bad lines, then prepare as for the wide dump."""
     session.prepare(spark)
-    parsed = dump_text.parse_lines(tables.read_table(spark, folder, tables.DUMP_LINES))
+    parsed = dump_text.parse_lines(tables.read_spread(spark, folder, tables.DUMP_LINES))
     out_dir = session.new_run_dir(spark, "prepare_dump_text")
     dump_text.bad_lines(parsed).write.mode("errorifexists").parquet(f"{out_dir}/bad_lines")
     p = split_dump(dump_text.good_rows(parsed))
@@ -96,7 +96,7 @@ def prepare_dump_text(spark: SparkSession, folder: str) -> DataFrame:
 def dump_line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw dump file: good, bad and empty lines, and a byte-order mark on the header."""
     session.prepare(spark)
-    return dump_text.line_quality(dump_text.parse_lines(tables.read_table(spark, folder, tables.DUMP_LINES)))
+    return dump_text.line_quality(dump_text.parse_lines(tables.read_spread(spark, folder, tables.DUMP_LINES)))
 
 
 # ------------------------------------------------------------------ publish
@@ -140,7 +140,7 @@ def publish_tables(spark: SparkSession, folder: str, partitions: int = 8) -> Dat
 
     session.prepare(spark)
     registry = load_registry(tables.read_table(spark, folder, tables.SCHEMA_VERSIONS))
-    p = split_dump(tables.read_table(spark, folder, tables.METRIC_DUMP))
+    p = split_dump(tables.read_spread(spark, folder, tables.METRIC_DUMP))
     dims, facts = publish_messages(p, registry)
     out_dir = session.new_run_dir(spark, "publish")
     as_topic(dims, partitions, dt.datetime.now(dt.timezone.utc)).write.mode("errorifexists").parquet(f"{out_dir}/devices")
@@ -156,7 +156,7 @@ def reconcile_enriched_to_canonical(spark: SparkSession, folder: str, partitions
 
     session.prepare(spark)
     registry = load_registry(tables.read_table(spark, folder, tables.SCHEMA_VERSIONS))
-    p = split_dump(tables.read_table(spark, folder, tables.METRIC_DUMP))
+    p = split_dump(tables.read_spread(spark, folder, tables.METRIC_DUMP))
     dims, facts = publish_messages(p, registry)
     start = dt.datetime.now(dt.timezone.utc)
     out_dir = session.new_run_dir(spark, "reconcile")

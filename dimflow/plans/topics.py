@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimflow import session
 from dimflow.operators import decode
 from dimflow.sources import tables
+from dimflow.sources.tables import spread
 from dimflow.sources.registry import DEVICES_SUBJECT, READINGS_SUBJECT, Registry, load_registry
 
 
@@ -45,19 +46,6 @@ class Topics:
         return decode.quarantine(self.readings, self.devices)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when its files give fewer partitions.
-
-    Decoding is CPU work per message; a large input already arrives in many
-    file splits and is left alone, while a small one (a single row group)
-    would otherwise decode in one task.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def classify(registry: Registry, raw_readings: DataFrame, raw_devices: DataFrame) -> Topics:
     return Topics(
         registry,

@@ -25,3 +25,21 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Load table ``name`` from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its files give fewer partitions.
+
+    Decoding is CPU work per message; a large input already arrives in many
+    file splits and is left alone, while a small one (a single row group)
+    would otherwise decode in one task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Load table ``name`` spread over all cores (see ``spread``)."""
+    return spread(read_table(spark, folder, name))

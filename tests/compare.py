@@ -11,7 +11,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -37,10 +37,31 @@ def duck_rows(con, sql):
     return [dict(zip(names, row)) for row in cur.fetchall()], names
 
 
+def _coarse(row):
+    # floats rounded to 8 significant digits only to line rows up for pairing
+    return tuple(
+        (0, float(f"{v:.8g}")) if isinstance(v, float) else (1, str(v)) if v is not None else (2, "")
+        for v in row
+    )
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        # distributed sums add in no fixed order, so the last bits may differ
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    return x == y
+
+
 def assert_same(actual, expected, columns):
     a, e = as_multiset(actual, columns), as_multiset(expected, columns)
     extra, missing = a - e, e - a
-    assert not extra and not missing, (
-        f"{sum(extra.values())} extra, {sum(missing.values())} missing; "
-        f"e.g. extra={list(extra)[:2]} missing={list(missing)[:2]}"
-    )
+    if extra or missing:
+        xs = sorted(extra.elements(), key=_coarse)
+        ys = sorted(missing.elements(), key=_coarse)
+        paired = len(xs) == len(ys) and all(
+            all(_close(p, q) for p, q in zip(x, y)) for x, y in zip(xs, ys)
+        )
+        assert paired, (
+            f"{sum(extra.values())} extra, {sum(missing.values())} missing; "
+            f"e.g. extra={xs[:2]} missing={ys[:2]}"
+        )
