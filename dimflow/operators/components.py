@@ -27,13 +27,14 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         node_best = edges.join(attr_label, "attr").groupBy("node").agg(F.min("alabel").alias("best"))
         new = (
             labels.join(node_best, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"))
+            .select(
+                "node",
+                F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
+                (F.coalesce(F.col("best"), F.col("label")) < F.col("label")).alias("changed"),
+            )
             .checkpoint()
         )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        labels = new.select("node", "label")
+        if new.where(F.col("changed")).limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("group_key"))
     raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
