@@ -10,9 +10,7 @@ never holds records earlier than the previous batch's.
 
 from __future__ import annotations
 
-import glob
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,12 +21,17 @@ STATE_SCHEMA = "run_id bigint, records bigint, t_last timestamp, t1 timestamp"
 
 
 def _previous_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    done = sorted(
-        int(p.rsplit("=", 1)[1]) for p in glob.glob(f"{root}/batch_id=*") if int(p.rsplit("=", 1)[1]) < batch_id
-    )
-    if not done:
+    """Each run's state as of the latest batch before ``batch_id`` (empty at first)."""
+    try:
+        written = spark.read.parquet(root)
+    except AnalysisException:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(f"{root}/batch_id={done[-1]}")
+    latest = (
+        written.where(F.col("batch_id") < batch_id)
+        .groupBy("run_id")
+        .agg(F.max_by(F.struct("records", "t_last", "t1"), F.col("batch_id")).alias("s"))
+    )
+    return latest.select("run_id", "s.records", "s.t_last", "s.t1")
 
 
 def start_throughput(
@@ -92,6 +95,8 @@ def start_throughput(
 
 
 def read_milestones(spark: SparkSession, out_dir: str) -> DataFrame:
-    if not os.path.isdir(f"{out_dir}/milestones") and "://" not in out_dir:
+    try:
+        written = spark.read.parquet(f"{out_dir}/milestones")
+    except AnalysisException:
         return spark.createDataFrame([], "run_id bigint, total bigint, current double, average double, with_startup double")
-    return spark.read.parquet(f"{out_dir}/milestones").select("run_id", "total", "current", "average", "with_startup")
+    return written.select("run_id", "total", "current", "average", "with_startup")
