@@ -7,7 +7,7 @@ streaming job sees the topics.
 
 from __future__ import annotations
 
-import avro_reference as R
+import plain_avro as R
 
 FACT = ["_id", "ip", "m_label", "m_max", "m_val", "m_time", "unit"]
 DIM_ONLY = ["d_desc", "optx_hostname", "device", "firmware"]

@@ -5,7 +5,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-import avro_reference as R
+import plain_avro as R
 from conftest import data_dir
 from dimflow.functions.avro_binary import encode_framed, parse_schema
 from dimflow.operators import decode as D

@@ -5,7 +5,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
-import reference_joins as RJ
+import record_replay as RJ
 from conftest import data_dir
 from dimflow.plans import device_state, enrichment
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import reference_joins as RJ
+import record_replay as RJ
 from compare import assert_same, spark_rows
 from conftest import data_dir
 from dimflow.plans import enrichment as E

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-import reference_joins as RJ
+import record_replay as RJ
 from compare import assert_same, spark_rows
 from conftest import data_dir
 from dimflow.functions.avro_binary import encode_framed
