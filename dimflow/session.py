@@ -44,13 +44,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     neither is set, creates a private folder and registers it, which is what
     a single-machine test session needs.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="dimflow-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
