@@ -210,6 +210,117 @@ def decode_value(value: bytes | None, layouts: dict[int, list[tuple]]) -> tuple:
     return sid, True, True, rec
 
 
+_KINDS = {"string": 0, "bytes": 1, "double": 2, "float": 3, "long": 4, "int": 5, "boolean": 6}
+
+
+def compile_layouts(versions: list[RecordSchema], target: list[str]) -> dict[int, tuple]:
+    """Per schema id, its fields as (target column or -1, kind, value tag byte, null tag byte).
+
+    Tag bytes are the one-byte varints of the union indexes (-1 when the
+    field is not a union or not nullable).
+    """
+    index = {n: i for i, n in enumerate(target)}
+    return {
+        v.schema_id: tuple(
+            (
+                index.get(f.name, -1),
+                _KINDS[f.type],
+                -1 if f.value_branch is None else 2 * f.value_branch,
+                -1 if f.null_branch is None else 2 * f.null_branch,
+            )
+            for f in v.fields
+        )
+        for v in versions
+    }
+
+
+def decode_values(values: list, compiled: dict[int, tuple], width: int) -> tuple[list, list, list, list]:
+    """Decode a batch of framed values into (ids, known, ok, rows of ``width`` fields).
+
+    Same rules as ``decode_value``; written for speed, with one-byte varints
+    (short strings, union tags) taken on a fast path.
+    """
+    unpack_double = struct.Struct("<d").unpack_from
+    unpack_float = struct.Struct("<f").unpack_from
+    ids, known, ok, rows = [], [], [], []
+    empty = (None,) * width
+    for value in values:
+        if value is None or len(value) < FRAME_HEADER or value[0] != MAGIC_BYTE:
+            ids.append(None)
+            known.append(False)
+            ok.append(False)
+            rows.append(empty)
+            continue
+        sid = int.from_bytes(value[1:5], "big", signed=True)
+        ids.append(sid)
+        layout = compiled.get(sid)
+        if layout is None:
+            known.append(False)
+            ok.append(False)
+            rows.append(empty)
+            continue
+        known.append(True)
+        row = [None] * width
+        pos, end, good = FRAME_HEADER, len(value), True
+        try:
+            for tidx, kind, vtag, ntag in layout:
+                if vtag >= 0:
+                    tag = value[pos]
+                    pos += 1
+                    if tag == ntag:
+                        continue
+                    if tag != vtag:
+                        good = False
+                        break
+                if kind <= 1:
+                    n = value[pos]
+                    if n < 0x80:
+                        length = (n >> 1) ^ -(n & 1)
+                        pos += 1
+                    else:
+                        length, pos = _read_long(value, pos)
+                    stop = pos + length
+                    if length < 0 or stop > end:
+                        good = False
+                        break
+                    item = value[pos:stop].decode("utf-8") if kind == 0 else value[pos:stop]
+                    pos = stop
+                elif kind == 2:
+                    if pos + 8 > end:
+                        good = False
+                        break
+                    item = unpack_double(value, pos)[0]
+                    pos += 8
+                elif kind == 3:
+                    if pos + 4 > end:
+                        good = False
+                        break
+                    item = unpack_float(value, pos)[0]
+                    pos += 4
+                elif kind == 6:
+                    if value[pos] > 1:
+                        good = False
+                        break
+                    item = value[pos] == 1
+                    pos += 1
+                else:
+                    item, pos = _read_long(value, pos)
+                    if kind == 5 and not -(2**31) <= item < 2**31:
+                        good = False
+                        break
+                if tidx >= 0:
+                    row[tidx] = item
+        except (IndexError, ValueError, UnicodeDecodeError):
+            good = False
+        if good and pos == end:
+            ok.append(True)
+            rows.append(row)
+        else:
+            ok.append(False)
+            rows.append(empty)
+    return ids, known, ok, rows
+
+
 def decode_framed(
     df: DataFrame,
     value_col: str,
@@ -240,9 +351,8 @@ def decode_framed(
                     f"field {f.name} is {f.type} in schema {v.schema_id} "
                     f"but {by_name[f.name].type} in the target"
                 )
-    layouts = {
-        v.schema_id: [(f.name, f.type, f.value_branch, f.null_branch) for f in v.fields] for v in versions
-    }
+    names = [f.name for f in target]
+    compiled = compile_layouts(versions, names)
     added = [
         StructField("schema_id", IntegerType()),
         StructField(f"{prefix}_known", BooleanType(), False),
@@ -253,24 +363,17 @@ def decode_framed(
         "string": pa.string(), "bytes": pa.binary(), "double": pa.float64(), "float": pa.float32(),
         "long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(),
     }
-    names = [f.name for f in target]
     types = [arrow_types[f.type] for f in target]
+    width = len(names)
     value_index = df.columns.index(value_col)
 
     def decode_batches(batches):
         for batch in batches:
-            ids, known, ok = [], [], []
-            cols = [[] for _ in names]
-            for value in batch.column(value_index).to_pylist():
-                sid, k, good, rec = decode_value(value, layouts)
-                ids.append(sid)
-                known.append(k)
-                ok.append(good)
-                for i, n in enumerate(names):
-                    cols[i].append(rec.get(n) if rec is not None else None)
+            ids, known, ok, rows = decode_values(batch.column(value_index).to_pylist(), compiled, width)
+            cols = list(zip(*rows)) if rows else [[] for _ in range(width)]
             arrays = list(batch.columns) + [
                 pa.array(ids, pa.int32()), pa.array(known, pa.bool_()), pa.array(ok, pa.bool_()),
-            ] + [pa.array(c, t) for c, t in zip(cols, types)]
+            ] + [pa.array(list(c), t) for c, t in zip(cols, types)]
             yield pa.RecordBatch.from_arrays(arrays, names=out_schema.names)
 
     return df.mapInArrow(decode_batches, out_schema)

@@ -120,3 +120,22 @@ def test_truncated_and_trailing_bytes_are_bad(spark):
     ).collect()
     assert [r["__t_ok"] for r in rows] == [True, False, False, False, False, False]
     assert rows[-1]["schema_id"] is None
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_batch_reader_agrees_with_record_reader(folder_name):
+    from dimflow.functions.avro_binary import compile_layouts, decode_value, decode_values
+
+    folder = data_dir(folder_name)
+    sv = pq.read_table(f"{folder}/schema_versions.parquet").to_pandas()
+    for subject, table in [("readings-value", "reading_messages"), ("devices-value", "device_changes")]:
+        versions = [parse_schema(r.subject, r.version, r.id, r.schema) for r in sv.itertuples() if r.subject == subject]
+        names = [f.name for f in max(versions, key=lambda v: v.version).fields]
+        layouts = {v.schema_id: [(f.name, f.type, f.value_branch, f.null_branch) for f in v.fields] for v in versions}
+        values = pq.read_table(f"{folder}/{table}.parquet").column("value").to_pylist()
+        ids, known, ok, rows = decode_values(values, compile_layouts(versions, names), len(names))
+        for v, i, k, o, row in zip(values, ids, known, ok, rows):
+            sid, k2, o2, rec = decode_value(v, layouts)
+            assert (sid, k2, o2) == (i, k, o)
+            if rec is not None:
+                assert all(_same(a, rec.get(n)) for a, n in zip(row, names))
