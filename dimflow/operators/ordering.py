@@ -29,10 +29,11 @@ def sequence_by_key(
     """Number each key's rows 1, 2, ... in ``order`` and fetch the next row's columns.
 
     ``order`` must start with ``time_col`` (so buckets respect the order) and
-    be unique within a key.  An input that already has a ``__bucket`` column
-    (and is partitioned by the keys and that bucket) keeps it, so the window
-    and the per-bucket summary need no further shuffle.  For every name in ``lead_cols`` a column
-    ``next_<name>`` holds that column of the key's next row, null for the last.
+    be unique within a key.  For every name in ``lead_cols`` a column
+    ``next_<name>`` holds that column of the key's next row, null for the
+    last.  An input that already has a ``__bucket`` column (and is
+    partitioned by the keys and that bucket) keeps it, so the window and the
+    per-bucket summary need no further shuffle.
     """
     if order[0] != time_col:
         raise ValueError("the order must start with the time column")
