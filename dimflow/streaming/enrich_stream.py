@@ -92,17 +92,28 @@ def _struct_schema(fields: list[Field], extra: str = "") -> str:
     return cols + extra
 
 
-def stateful_join(rows: DataFrame, registry: Registry, mode: str) -> DataFrame:
-    """Run the per-key step and return ``fact`` and ``dim`` structs (dim null when absent)."""
-    if mode == "left":
-        step, state_schema = state_joins.left_join_step, state_joins.LEFT_STATE_SCHEMA
-    elif mode == "buffered":
-        step, state_schema = state_joins.buffered_join_step, state_joins.BUFFERED_STATE_SCHEMA
+def stateful_join(rows: DataFrame, registry: Registry, mode: str, list_state: bool = False) -> DataFrame:
+    """Run the per-key step and return ``fact`` and ``dim`` structs (dim null when absent).
+
+    ``list_state`` (buffered mode) keeps waiting facts as list state with
+    ``transformWithStateInPandas``, for devices with large backlogs;
+    otherwise the whole per-key state is one value of
+    ``applyInPandasWithState``.
+    """
+    if mode == "buffered" and list_state:
+        joined = rows.groupBy("join_key").transformWithStateInPandas(
+            state_joins.BufferedListJoin(), state_joins.OUTPUT_SCHEMA, "Append", "None"
+        )
+    elif mode in ("left", "buffered"):
+        if mode == "left":
+            step, state_schema = state_joins.left_join_step, state_joins.LEFT_STATE_SCHEMA
+        else:
+            step, state_schema = state_joins.buffered_join_step, state_joins.BUFFERED_STATE_SCHEMA
+        joined = rows.groupBy("join_key").applyInPandasWithState(
+            step, state_joins.OUTPUT_SCHEMA, state_schema, "append", GroupStateTimeout.NoTimeout
+        )
     else:
         raise ValueError(f"unknown join mode {mode!r}")
-    joined = rows.groupBy("join_key").applyInPandasWithState(
-        step, state_joins.OUTPUT_SCHEMA, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
     fact_schema = _struct_schema(
         registry.latest_fields(READINGS_SUBJECT),
         ", `__partition` int, `__offset` bigint, `__arrived_at` timestamp",
@@ -158,6 +169,7 @@ def start_enrichment(
     strict: bool = False,
     output_schema_id: int = 901,
     trigger: dict | None = None,
+    list_state: bool = False,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the enrichment and its quarantine as two checkpointed queries.
 
@@ -169,7 +181,7 @@ def start_enrichment(
         messages = strict_keys(messages, definition)
     rows, bad = join_input(messages, registry, definition)
     schema = output_schema(registry, definition, output_schema_id)
-    enriched = merged_rows(stateful_join(rows, registry, mode), registry, definition)
+    enriched = merged_rows(stateful_join(rows, registry, mode, list_state), registry, definition)
     # running count of enriched records, reported with each micro-batch's progress
     out = output_messages(enriched, schema, mode, definition).observe(
         f"enriched_{mode}", F.count(F.lit(1)).alias("records")
@@ -213,14 +225,19 @@ def read_output(spark: SparkSession, out_dir: str, schema: RecordSchema, mode: s
     return dec.select(*[f.name for f in schema.fields])
 
 
-def held_facts(spark: SparkSession, checkpoint: str, registry: Registry) -> DataFrame:
+def held_facts(spark: SparkSession, checkpoint: str, registry: Registry, list_state: bool = False) -> DataFrame:
     """The facts the buffered join holds, read from its checkpointed state."""
-    state = spark.read.format("statestore").load(checkpoint)
     fact_schema = _struct_schema(
         registry.latest_fields(READINGS_SUBJECT),
         ", `__partition` int, `__offset` bigint, `__arrived_at` timestamp",
     )
-    held = state.select(F.explode("value.groupState.held").alias("fact")).select(F.from_json("fact", fact_schema).alias("f"))
+    if list_state:
+        state = spark.read.format("statestore").option("stateVarName", "held").load(checkpoint)
+        held = state.select(F.col("list_element.fact").alias("fact"))
+    else:
+        state = spark.read.format("statestore").load(checkpoint)
+        held = state.select(F.explode("value.groupState.held").alias("fact"))
+    held = held.select(F.from_json("fact", fact_schema).alias("f"))
     return held.select(
         F.col("f.__partition").alias("partition"),
         F.col("f.__offset").alias("offset"),
