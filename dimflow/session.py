@@ -41,11 +41,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); when
-    neither is set, creates a private folder and registers it, which is what
-    a single-machine test session needs.
+    neither is set, a local session (tests) gets a private folder, and a
+    cluster session is refused: a machine-local folder would not survive the
+    loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage the cluster shares")
         root = tempfile.mkdtemp(prefix="dimflow-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
