@@ -109,3 +109,16 @@ def test_hand_worked_history(spark):
     assert left == {"A:1": None, "A:2": "v3", "A:3": None, "B:1": None, "A:4": "v4"}
     buffered = {r["_id"]: r["d_desc"] for r in E.enrich(topics, "buffered").collect()}
     assert buffered == {"A:1": "v1", "A:2": "v3", "A:3": None, "A:4": "v4"}
+
+
+def test_custom_merge_hook_sees_the_left_join_versions(spark):
+    folder = data_dir("sf0.01")
+    custom = E.enrich_custom_merge(spark, folder)
+    assert custom.columns == [
+        "join_key", "_id", "m_label", "m_time", "m_val", "utilisation", "device", "hostname", "described",
+    ]
+    left = E.enrich_left_replay(spark, folder)
+    assert custom.count() == left.count()
+    summary = {r.mode: r for r in E.join_mode_summary(spark, folder).collect()}
+    assert custom.where(F.col("described")).count() == summary["left"].described
+    assert custom.where(~F.col("described") & (F.col("device") != "unknown")).count() == 0
