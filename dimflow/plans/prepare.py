@@ -210,3 +210,36 @@ WITH facts AS (
 SELECT f.join_key, f._id, f.ip, f.m_label, f.m_max, f.m_val, f.m_time, d.d_desc, d.optx_hostname, d.device
 FROM facts f JOIN dim d USING (join_key)
 """
+
+
+# Reference SQL (DuckDB dialect) for the per-file line report: quoted
+# segments are dropped before counting '|'-separated fields, which gives the
+# same field count as splitting outside quotes; the tests compare both.
+
+DUMP_LINE_QUALITY_SQL = r"""
+WITH cleaned AS (
+  SELECT file, line_no, line,
+         CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '')
+              ELSE regexp_replace(line, '\r$', '') END AS t
+  FROM dump_lines
+), split AS (
+  SELECT *, string_split(regexp_replace(t, '"[^"]*"', '', 'g'), '|') AS parts FROM cleaned
+), classified AS (
+  SELECT file, line_no, line,
+         CASE WHEN line_no = 1 THEN 'header'
+              WHEN t = '' THEN 'empty'
+              WHEN len(parts) <> 9 THEN 'bad'
+              WHEN NOT ((parts[4] = '' OR regexp_full_match(parts[4], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+                    AND (parts[5] = '' OR regexp_full_match(parts[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+                    AND (parts[6] = '' OR regexp_full_match(parts[6], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')))
+                   THEN 'bad'
+              ELSE 'good' END AS status
+  FROM split
+)
+SELECT file, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'good') AS good,
+       count(*) FILTER (WHERE status = 'bad') AS bad,
+       count(*) FILTER (WHERE status = 'empty') AS empty,
+       bool_or(line_no = 1 AND starts_with(line, chr(65279))) AS has_bom
+FROM classified GROUP BY file
+"""
