@@ -243,3 +243,46 @@ SELECT file, count(*) AS lines,
        bool_or(line_no = 1 AND starts_with(line, chr(65279))) AS has_bom
 FROM classified GROUP BY file
 """
+
+# Reference SQL (DuckDB dialect) for the canonical join of the raw dump
+# lines: '|' inside quotes is protected by splitting the line on quotes, then
+# lines are classified as above and good rows joined as for the wide dump.
+CANONICAL_JOIN_FROM_LINES_SQL = r"""
+WITH cleaned AS (
+  SELECT file, line_no,
+         CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '')
+              ELSE regexp_replace(line, '\r$', '') END AS t
+  FROM dump_lines
+), protected AS (
+  SELECT file, line_no, t,
+         array_to_string(list_transform(string_split(t, '"'),
+             lambda x, i: CASE WHEN i % 2 = 0 THEN replace(x, '|', chr(1)) ELSE x END), '"') AS p
+  FROM cleaned
+), fields AS (
+  SELECT file, line_no, t,
+         list_transform(string_split(p, '|'),
+             lambda x: replace(regexp_replace(x, '^"(.*)"$', '\1'), chr(1), '|')) AS f
+  FROM protected
+), good AS (
+  SELECT nullif(f[1], '') AS _id, nullif(f[2], '') AS ip, nullif(f[3], '') AS m_label,
+         CAST(nullif(f[4], '') AS DOUBLE) AS m_max, CAST(nullif(f[5], '') AS DOUBLE) AS m_val,
+         CAST(trunc(CAST(nullif(f[6], '') AS DOUBLE)) AS BIGINT) AS m_time,
+         nullif(f[7], '') AS d_desc, nullif(f[8], '') AS optx_hostname, nullif(f[9], '') AS device
+  FROM fields
+  WHERE line_no > 1 AND t <> '' AND len(f) = 9
+    AND (f[4] = '' OR regexp_full_match(f[4], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+    AND (f[5] = '' OR regexp_full_match(f[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+    AND (f[6] = '' OR regexp_full_match(f[6], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+), facts AS (
+  SELECT substr(_id, 1, 23) AS join_key, _id, ip, m_label, m_max, m_val,
+         strftime(make_timestamp(m_time * 1000000), '%Y-%m-%d %H:%M:%S') AS m_time
+  FROM good
+), dim AS (
+  SELECT substr(_id, 1, 23) AS join_key, d_desc, optx_hostname, device
+  FROM good WHERE _id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY substr(_id, 1, 23)
+          ORDER BY d_desc ASC NULLS FIRST, optx_hostname ASC NULLS FIRST, device ASC NULLS FIRST) = 1
+)
+SELECT f.join_key, f._id, f.ip, f.m_label, f.m_max, f.m_val, f.m_time, d.d_desc, d.optx_hostname, d.device
+FROM facts f JOIN dim d USING (join_key)
+"""
