@@ -64,3 +64,30 @@ def late_description_keys(spark: SparkSession, folder: str) -> DataFrame:
         "first_fact_at", "first_dimension_at",
         (F.col("first_fact_at") < F.col("first_dimension_at")).alias("described_late"),
     )
+
+
+def device_reading_gaps(spark: SparkSession, folder: str, min_gap_seconds: int = 900) -> DataFrame:
+    """Silences in each device's readings: consecutive reading times further apart than a threshold.
+
+    Reading times are the decoded ``m_time`` of the device's facts (distinct
+    times, in order); a device that goes quiet for longer than
+    ``min_gap_seconds`` shows one row per silence.  Ordering is per
+    (device, day) with the skew-safe helper, so a hot device is not one task.
+    """
+    from dimflow.functions.keys import parse_reading_time
+    from dimflow.operators.ordering import sequence_by_key
+
+    facts = load_topics(spark, folder).facts()
+    times = (
+        facts.select("join_key", parse_reading_time(F.col("m_time")).alias("taken"))
+        .where(F.col("taken").isNotNull())
+        .distinct()
+    )
+    seq = sequence_by_key(times, ["join_key"], ["taken"], "taken", lead_cols=("taken",))
+    gap = F.unix_seconds("next_taken") - F.unix_seconds("taken")
+    return seq.where(gap > min_gap_seconds).select(
+        "join_key",
+        F.col("taken").alias("gap_start"),
+        F.col("next_taken").alias("gap_end"),
+        gap.alias("gap_seconds"),
+    )

@@ -158,3 +158,25 @@ def test_published_messages_decode_to_the_prepared_tables(spark):
     for m in facts[:500]:
         reason, sid, rec = R.decode(bytes(m.value), rs)
         assert reason is None and sid == 101 and m.key is None
+
+
+def test_device_reading_gaps(spark):
+    folder = data_dir("sf0.01")
+    _, _, _, facts, _ = _decoded(folder)
+    times = defaultdict(set)
+    for ts, _, p, o, rec in facts:
+        try:
+            times[rec["join_key"]].add(dt.datetime.strptime(rec["m_time"], "%Y-%m-%d %H:%M:%S"))
+        except (TypeError, ValueError):
+            continue
+    expected = set()
+    for k, ts in times.items():
+        ordered = sorted(ts)
+        for a, b in zip(ordered, ordered[1:]):
+            if (b - a).total_seconds() > 900:
+                expected.add((k, a, b, int((b - a).total_seconds())))
+    got = {
+        (r.join_key, _naive(r.gap_start), _naive(r.gap_end), r.gap_seconds)
+        for r in device_state.device_reading_gaps(spark, folder).collect()
+    }
+    assert got == expected
