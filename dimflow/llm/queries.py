@@ -8,15 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.llm.byte_bpe import byte_bpe, ids_text, read_ranks
+from dimflow.llm.labelled import held_out, training_texts
 from dimflow.llm.licences import scan_licences
 from dimflow.llm.line_dedup import dedup_lines
 from dimflow.llm.mixing import count_words, mix_sources
+from dimflow.llm.quality import learn_rules, quality, statistics
 from dimflow.llm.runtime import read
 from dimflow.llm.sharding import assign_shards, shard_of
+from dimflow.llm.toxicity import toxicity, toxicity_model
 
 SHARDS = 24
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+#: A document is toxic from this probability on.
+TOXIC = 0.7
+#: How many labelled documents of each kind the quality rules are learned from at most.
+QUALITY_SAMPLE = {1: 8000, 0: 4000}
+#: How many labelled documents of each kind the toxicity model learns from at most.
+TOXICITY_SAMPLE = {1: 2000, 0: 8000}
+
 #: Shares of the domains and languages in the training mixture; sources of one domain and language weigh the same.
 MIX_WEIGHTS = {
     "domain": {"domain0": 4, "domain1": 3, "domain2": 2, "domain3": 1},
@@ -84,3 +94,22 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(
         words, ["domain", "lang", "source"], MIX_WEIGHTS, F.col("words"), budget_share=0.125, max_epochs=4, seed=1
     )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from labelled documents that are not held out."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    sample = training_texts(docs, read(spark, folder, "labels"), "toxic", TOXICITY_SAMPLE)
+    score = toxicity(F.col("text"), toxicity_model(sample))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, learned from labelled documents that are not held out."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    sample = training_texts(docs, read(spark, folder, "labels"), "quality", QUALITY_SAMPLE)
+    rules = learn_rules(sample)
+    measured = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), statistics(F.col("text")).alias("stats"))
+    scored = measured.select("doc_id", "held_out", quality(F.col("stats"), rules).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
