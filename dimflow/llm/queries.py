@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.llm.byte_bpe import byte_bpe, ids_text, read_ranks
+from dimflow.llm.jaccard_join import similar_texts
 from dimflow.llm.labelled import held_out, training_texts
 from dimflow.llm.licences import scan_licences
 from dimflow.llm.line_dedup import dedup_lines
@@ -113,3 +114,8 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     measured = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), statistics(F.col("text")).alias("stats"))
     scored = measured.select("doc_id", "held_out", quality(F.col("stats"), rules).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many shingles it has and the group of near copies it belongs to."""
+    return similar_texts(read(spark, folder, "documents").select("doc_id", "text"))
