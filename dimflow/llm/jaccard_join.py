@@ -37,7 +37,7 @@ SAMPLE = 8_000
 #: A shingle is common if one in so many sampled texts has it.
 COMMON = 1_000
 BLOCK = 400
-PIVOTS = 8
+PIVOTS = 2
 ROWS_PER_TASK = 10_000
 
 
@@ -90,7 +90,9 @@ def _signatures(text: Column, common: np.ndarray) -> Column:
 
 def candidate_groups(texts: DataFrame, common: np.ndarray) -> DataFrame:
     """``(group, members, id)``: the ids that share a signature, each set of ids once."""
-    signed = texts.select("id", F.explode(_signatures(F.col("text"), common)).alias("group")).repartition("group")
+    signed = texts.select("id", F.explode(_signatures(F.col("text"), common)).alias("group"))
+    # Both uses below need the same rows by group: with equal filters they share one shuffle.
+    signed = signed.where("group IS NOT NULL").repartition("group")
     groups = signed.groupBy("group").agg(
         F.count(F.lit(1)).alias("members"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("print")
     )
@@ -112,15 +114,17 @@ def _candidates(pivots: int):
         starts = np.concatenate([[0], np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1, [len(ids)]])
         found = [np.zeros((2, 0), np.int64)]
         for start, end in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-            counts, same = part_enum.fold(sketches[start:end]), low[start] == high[start]
             size, part, own = n[start:end], label[start:end], block[start:end]
+            if (part == part[0]).all() or len(size) == 2 and 100 * size.min() < 75 * size.max():
+                continue
+            bits, same = part_enum.fold(sketches[start:end]), low[start] == high[start]
             left = np.flatnonzero(own == low[start])
             for at in (left[:pivots] if pivots else left).tolist():
                 right = np.flatnonzero(own == high[start])
                 if same and not pivots:
                     right = right[right > at]
                 right = right[(part[right] != part[at]) & (100 * np.minimum(size[right], size[at]) >= 75 * np.maximum(size[right], size[at]))]
-                apart = np.abs(counts[right] - counts[at]).sum(axis=1)
+                apart = np.bitwise_count(bits[right] ^ bits[at]).sum(axis=1, dtype=np.int64)
                 right = right[7 * apart <= size[right] + size[at]]
                 pair = np.stack([np.full(len(right), ids[start + at]), ids[start + right]])
                 found.append(np.sort(pair, axis=0))
@@ -170,7 +174,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     links = materialize(similar(materialize(first, "first_pairs"), texts), "first_links")
     label = components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
     apart = members.join(label, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    second = candidate_pairs(apart)
+    second = candidate_pairs(apart.where(F.col("members") > PIVOTS + 1))  # smaller groups are done
     links = links.unionByName(similar(materialize(second, "second_pairs"), texts))
     links = links.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     found = components(links).withColumnRenamed("node", "id")

@@ -87,19 +87,19 @@ def shingles(texts: list[str]) -> list[np.ndarray]:
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
-    """How many elements fall in each of some equal stretches of the hashes, about three in each.
+    """Bits that each tell whether an odd number of elements falls on them; two to four bits for each element.
 
-    Two sets differ in at least as many elements as their sketches do in sum.
+    Two sets differ in at least as many elements as their sketches do in bits.
     """
-    bits = max(len(elements).bit_length() - 2, 3)
-    counts = np.bincount((elements >> np.uint64(64 - bits)).astype(np.int64), minlength=2**bits)
-    return np.minimum(counts, 255).astype(np.uint8)
+    bits = max(len(elements).bit_length() + 1, 6)
+    counts = np.bincount((elements & np.uint64(2**bits - 1)).astype(np.int64), minlength=2**bits)
+    return np.packbits((counts & 1).astype(np.uint8))
 
 
 def fold(sketches: list[np.ndarray]) -> np.ndarray:
     """Sketches of different lengths as rows of the shortest one's length."""
     width = min(map(len, sketches))
-    return np.array([x.reshape(width, -1).sum(axis=1, dtype=np.int32) for x in sketches])
+    return np.array([np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in sketches]).view(np.uint64)
 
 
 def alike(one: np.ndarray, other: np.ndarray) -> bool:
