@@ -13,6 +13,7 @@ from dimflow.llm.labelled import held_out, training_texts
 from dimflow.llm.licences import scan_licences
 from dimflow.llm.line_dedup import dedup_lines
 from dimflow.llm.mixing import count_words, mix_sources
+from dimflow.llm.neighbours import nearest
 from dimflow.llm.quality import learn_rules, quality, statistics
 from dimflow.llm.runtime import read
 from dimflow.llm.sharding import assign_shards, shard_of
@@ -119,3 +120,9 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many shingles it has and the group of near copies it belongs to."""
     return similar_texts(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest(vectors, F.col("vec_id") % 20 == 0)
