@@ -16,6 +16,7 @@ Null text encodes as the empty text: no ids.  Null ids decode to no bytes.
 from __future__ import annotations
 
 import base64
+import gc
 import re
 from array import array
 from heapq import heappop, heappush
@@ -140,12 +141,18 @@ def merge_bytes(tables: dict, piece: bytes) -> list[int]:
 
 def encode_piece(tables: dict, split, text: str) -> bytes:
     """The ids of ``text`` as packed 32-bit integers."""
-    out = []
+    seen, out = tables["seen"], []
     for found in split(text):
-        piece = found.encode()
-        whole = whole_token(tables, piece)
-        out += merge_bytes(tables, piece) if whole is None else [whole]
-    return array("i", out).tobytes()
+        word = found[1:] if found[0] == " " else ""
+        ids = seen.get(word) if word else None
+        if ids is None:
+            piece = found.encode()
+            whole = whole_token(tables, piece)
+            ids = array("i", merge_bytes(tables, piece) if whole is None else [whole]).tobytes()
+            if word:
+                seen[word] = ids
+        out.append(ids)
+    return b"".join(out)
 
 
 #: A run of white space that the split pattern would see differently if the text were cut at blanks.
@@ -185,6 +192,7 @@ def byte_bpe(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         tables, split = shared.value, regex.compile(pattern).findall
+        gc.freeze()  # the tables stay, so the collector need not walk them again and again
         packed = [encode_text(tables, split, text.as_py() or "") for text in texts]
         ends = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(
