@@ -19,7 +19,7 @@ left out.  Rows that share an id are one document with several sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.shipping import ship_by_value
 from dimflow.llm import part_enum
-from dimflow.llm.runtime import materialize
+from dimflow.llm.runtime import arrow_function, materialize
 from dimflow.operators.components import components
 
 #: Texts that tell which shingles are too common to be of use in signatures; the result is the same with any.
@@ -39,9 +39,10 @@ COMMON = 1_000
 BLOCK = 400
 PIVOTS = 2
 ROWS_PER_TASK = 10_000
+MAP_BITS = 2**23
 
 
-@F.arrow_udf("struct<n long, digest binary, sketch binary>")
+@arrow_function("struct<n long, digest binary, sketch binary, fine binary>")
 def _measured(texts: pa.Array) -> pa.Array:
     sets = part_enum.shingles([text.as_py() or "" for text in texts])
     return pa.StructArray.from_arrays(
@@ -49,23 +50,24 @@ def _measured(texts: pa.Array) -> pa.Array:
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
             pa.array([part_enum.sketch(s).tobytes() for s in sets], pa.binary()),
+            pa.array([part_enum.sketch(s, finer=2).tobytes() for s in sets], pa.binary()),
         ],
-        ["n", "digest", "sketch"],
+        ["n", "digest", "sketch", "fine"],
     )
 
 
-@F.arrow_udf("binary")
+@arrow_function("binary")
 def _elements(texts: pa.Array) -> pa.Array:
     return pa.array([s.tobytes() for s in part_enum.shingles([text.as_py() or "" for text in texts])], pa.binary())
 
 
-@F.arrow_udf("array<long>")
+@arrow_function("array<long>")
 def _shingle_array(texts: pa.Array) -> pa.Array:
     sets = part_enum.shingles([text.as_py() or "" for text in texts])
     return pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
 
 
-@F.arrow_udf("boolean")
+@arrow_function("boolean")
 def _alike(one: pa.Array, other: pa.Array) -> pa.Array:
     pairs = zip(one, other, strict=True)
     return pa.array([part_enum.alike(*[np.frombuffer(x.as_py(), np.uint64) for x in pair]) for pair in pairs], pa.bool_())
@@ -149,10 +151,30 @@ def candidate_pairs(members: DataFrame, pivots: int = 0) -> DataFrame:
     return rows.groupBy("task").applyInArrow(_candidates(pivots), "a long, b long").distinct()
 
 
+def _may_be_in(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test that every id in ``ids(id)`` passes and, while they are few, hardly any other.
+
+    It is a bitmap of fixed size, so it may go to every task.  Texts that fail
+    the test need no shuffle to find out that they are not wanted.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(MAP_BITS)) + 1
+    maps = ids.groupBy(F.bitmap_bucket_number(place).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+    bits = np.zeros(MAP_BITS // 8, np.uint8)
+    for at, part in maps.collect():
+        bits[(at - 1) * len(part) : at * len(part)] = np.frombuffer(part, np.uint8)
+
+    def passes(places: pa.Array) -> pa.Array:
+        number = places.to_numpy() - 1
+        return pa.array((bits[number >> 3] >> (number & 7) & 1).astype(bool))
+
+    return lambda id_: F.arrow_udf(passes, "boolean")(F.pmod(F.xxhash64(id_), F.lit(MAP_BITS)) + 1)
+
+
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs(a, b)`` whose whole sets are similar."""
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = materialize(texts.join(wanted, "id").select("id", _elements("text").alias("elements")), "shingle_sets")
+    wanted = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "compared")
+    sets = texts.where(_may_be_in(wanted)(F.col("id"))).join(wanted, "id").select("id", _elements("text").alias("elements"))
+    sets = materialize(sets, "shingle_sets")
     one, other = (sets.select(F.col("id").alias(c), F.col("elements").alias(f"set_{c}")) for c in "ab")
     return pairs.join(one, "a").join(other, "b").where(_alike("set_a", "set_b")).select("a", "b")
 
@@ -167,14 +189,18 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     copied = sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     copied = materialize(copied.where("copies > 1").drop("copies"), "copied_sets")
     copies = materialize(sets.join(copied, "digest").where("id != first").select("id", "first"), "copies")
-    single = texts.join(copies, "id", "left_anti")
+    copied = _may_be_in(copies)(F.col("id"))
+    single = texts.where(~copied).unionByName(texts.where(copied).join(copies, "id", "left_anti"))
     members = materialize(candidate_groups(single, common_shingles(texts)), "candidate_groups")
-    members = materialize(members.join(sets.drop("digest"), "id"), "candidate_members")
-    first = candidate_pairs(members.withColumn("label", F.col("id")), PIVOTS)
+    first = members.join(sets.select("id", "n", "sketch"), "id").withColumn("label", F.col("id"))
+    first = candidate_pairs(first, PIVOTS)
     links = materialize(similar(materialize(first, "first_pairs"), texts), "first_links")
     label = components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
-    apart = members.join(label, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    second = candidate_pairs(apart.where(F.col("members") > PIVOTS + 1))  # smaller groups are done
+    apart = members.where(F.col("members") > PIVOTS + 1)  # smaller groups are done
+    apart = apart.join(label, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    open_groups = apart.groupBy("group").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
+    apart = apart.join(open_groups.select("group"), "group").join(sets.select("id", "n", F.col("fine").alias("sketch")), "id")
+    second = candidate_pairs(materialize(apart, "still_apart"))
     links = links.unionByName(similar(materialize(second, "second_pairs"), texts))
     links = links.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     found = components(links).withColumnRenamed("node", "id")

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.functions.shipping import ship_by_value
+from dimflow.llm.runtime import arrow_function
 
 #: Texts that agree in one of so many least hashes of three words in a row count as copies of each other.
 COPY_HASHES = 5
 
 
-@F.arrow_udf("array<long>")
+@arrow_function("array<long>")
 def _least_hashes(texts: pa.Array) -> pa.Array:
     odd, rows = np.arange(1, 2 * COPY_HASHES, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), []
     for text in texts:

@@ -23,6 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dimflow.functions.shipping import ship_by_value
+from dimflow.llm.runtime import arrow_function
 
 #: Characters in a k-mer, and hashes in a fingerprint: powers of two.
 KMER = 8
@@ -83,12 +84,12 @@ def sketches(text: str) -> np.ndarray:
     return (tuples >> np.uint64(48)).astype(">u2")
 
 
-@F.arrow_udf("string")
+@arrow_function("string")
 def _fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array([sketches(text.as_py() or "").tobytes().hex() for text in texts], pa.string())
 
 
-@F.arrow_udf("double")
+@arrow_function("double")
 def _likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
     whole = [(bytes.fromhex(a), bytes.fromhex(b)) if a and b else None for a, b in pairs]

@@ -86,12 +86,13 @@ def shingles(texts: list[str]) -> list[np.ndarray]:
     return found
 
 
-def sketch(elements: np.ndarray) -> np.ndarray:
+def sketch(elements: np.ndarray, finer: int = 0) -> np.ndarray:
     """Bits that each tell whether an odd number of elements falls on them; two to four bits for each element.
 
     Two sets differ in at least as many elements as their sketches do in bits.
+    Each step of ``finer`` doubles the bits, and brings the two numbers closer.
     """
-    bits = max(len(elements).bit_length() + 1, 6)
+    bits = max(len(elements).bit_length() + 1 + finer, 6)
     counts = np.bincount((elements & np.uint64(2**bits - 1)).astype(np.int64), minlength=2**bits)
     return np.packbits((counts & 1).astype(np.uint8))
 

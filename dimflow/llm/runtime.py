@@ -7,8 +7,11 @@ what a worker holds is a few hundred texts, however large the input is.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimflow import session
 from dimflow.sources.tables import read_table
@@ -41,3 +44,20 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
 def own_name(base: str) -> str:
     """A column name that no caller's column has."""
     return f"{base}_{uuid.uuid4().hex[:12]}"
+
+
+def arrow_function(returns: str) -> Callable[[Callable], Callable[..., Column]]:
+    """Make a function over Arrow arrays one over columns, when it is called.
+
+    ``arrow_udf`` itself needs a running session, which a module that is being
+    imported may not have yet.
+    """
+
+    def made(function: Callable) -> Callable[..., Column]:
+        @wraps(function)
+        def over_columns(*columns: Column | str) -> Column:
+            return F.arrow_udf(function, returns)(*columns)
+
+        return over_columns
+
+    return made

@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.functions.shipping import ship_by_value
+from dimflow.llm.runtime import arrow_function
 
 LONGEST = 30
 GAPS = [(a, b, 0.7 ** (a + b - 2)) for a in range(1, 5) for b in range(1, 5)]
@@ -135,7 +136,7 @@ def gapped(words: list[str]) -> list[str]:
     return [way for w in words for way in (w[: len(w) // 2] + "x" + w[len(w) // 2 :], ".".join(w)[:LONGEST])]
 
 
-@F.arrow_udf("array<string>")
+@arrow_function("array<string>")
 def _words(texts: pa.Array) -> pa.Array:
     return pa.array([sorted(words_of(text.as_py() or "")) for text in texts], pa.list_(pa.string()))
 
