@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.shipping import ship_by_value
-from dimflow.llm.runtime import materialize
+from dimflow.llm.runtime import arrow_function, materialize
 
 CENTRES = 128
 BLOCKS_PER_VECTOR = 8
@@ -117,10 +117,22 @@ def _compared(members: DataFrame, most: int) -> DataFrame:
     return rows.groupBy("task").applyInArrow(_best_within(most), f"id long, near {_NEAR}")
 
 
+@arrow_function(_NEAR)
+def _best(near: pa.Array) -> pa.Array:
+    """The nearest of each list, each once, nearest first."""
+    far, ids = (near.flatten().field(at).to_numpy(zero_copy_only=False) for at in (0, 1))
+    ends, kept = np.cumsum([0, *near.value_lengths().to_pylist()]), []
+    for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+        once = np.unique(ids[start:end], return_index=True)[1] + start
+        kept.append(once[np.argsort(far[once], kind="stable")[:NEIGHBOURS]])
+    at = np.concatenate(kept) if kept else np.zeros(0, np.int64)
+    found = pa.StructArray.from_arrays([pa.array(far[at], pa.float32()), pa.array(ids[at], pa.int64())], ["far", "id"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, kept)]), pa.int32()), found)
+
+
 def _merged(near: DataFrame) -> DataFrame:
     """One row per id with the best of all its neighbours."""
-    every = F.array_sort(F.array_distinct(F.flatten(F.collect_list("near"))))
-    return near.groupBy("id").agg(F.slice(every, 1, NEIGHBOURS).alias("near"))
+    return near.groupBy("id").agg(F.flatten(F.collect_list("near")).alias("near")).select("id", _best("near").alias("near"))
 
 
 def _both_ways(graph: DataFrame) -> DataFrame:
@@ -137,7 +149,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     graph = materialize(_merged(_compared(materialize(blocks, "blocks"), NEIGHBOURS)), "graph")
     for _ in range(ROUNDS):
         meeting = materialize(_both_ways(graph), "links").join(nodes, "id")
-        graph = materialize(_merged(graph.unionByName(_compared(meeting, NEIGHBOURS // 2))), "graph")
+        graph = materialize(_merged(graph.unionByName(_compared(meeting, NEIGHBOURS // 4))), "graph")
     return graph
 
 
