@@ -94,7 +94,12 @@ def mix_sources(
     ``weights`` has for each level the weights of its values; a value that it
     lacks has weight 1, and one with weight 0 is left out.
     """
-    rows = docs.select(F.col(id_col).alias("id"), *levels, tokens.alias("n_tokens"))
+    names = levels
+    levels = [f"level{at}" for at in range(len(names))]
+    weights = {level: weights.get(name, {}) for level, name in zip(levels, names, strict=True)}
+    rows = docs.select(
+        F.col(id_col).alias("id"), *[F.col(n).alias(c) for n, c in zip(names, levels, strict=True)], tokens.alias("n_tokens")
+    )
     rows = materialize(rows.where("id IS NOT NULL AND n_tokens > 0").withColumn("leaf", _node(levels)), "mixing")
     leaves = rows.groupBy("leaf", *levels).agg(F.sum("n_tokens").alias("have"), F.count(F.lit(1)).alias("n"))
     leaves = leaf_budgets(leaves.withColumn("room", F.col("have") * max_epochs), levels, weights, budget, budget_share)
@@ -119,5 +124,6 @@ def mix_sources(
     whole = rows.join(leaves.where("epochs > 0"), "leaf").withColumn(
         "epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("epochs") - 1))
     )
-    columns = [F.col("id").alias(id_col), *levels, "n_tokens", F.col("epoch").cast("int").alias("epoch")]
+    given = [F.col(c).alias(n) for n, c in zip(names, levels, strict=True)]
+    columns = [F.col("id").alias(id_col), *given, "n_tokens", F.col("epoch").cast("int").alias("epoch")]
     return whole.select(*columns).unionByName(last.select(*columns))

@@ -8,8 +8,8 @@ Building (NN-descent, Dong et al., 2011):
    each vector's neighbours, in both directions, are joined at it and compared
    with one another, and each keeps the best it has met.
 
-Searching is greedy: from the neighbours of its own node in the graph, a query
-goes on to the neighbours of the best nodes found so far, for some hops.  What
+Searching is greedy: from the neighbours of its own node in the graph, and the
+longest vectors, a query goes on to the neighbours of the best nodes found so far, for some hops.  What
 it returns is scored on the original vectors in double precision.
 
 Vectors are scaled to length one by an extra component, so that the largest
@@ -43,6 +43,8 @@ ROWS_PER_TASK = 8_000
 #: Nodes that a query goes on from in each hop.
 BEAM = 8
 HOPS = 2
+#: The longest vectors, which tend to have large inner products with any query; each search also starts from them.
+ENTRIES = 16
 
 _NEAR = "array<struct<far: float, id: long>>"
 
@@ -153,12 +155,20 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     return graph
 
 
-def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
+def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, entries: list[int]) -> DataFrame:
     """``queries(query, id)``, each at its own node → ``(query, id, score)`` of the nodes it met."""
     links = materialize(_both_ways(graph), "links")
-    own = queries.join(nodes, "id").select("query", F.col("point").alias("own"))
-    start = queries.join(graph, "id").select("query", F.inline("near"))
-    met = materialize(start.select("query", "id", (-F.col("far")).cast("double").alias("score"), F.lit(0).alias("hop")), "met")
+    # A query has no part in the extra component, so that only inner products count.
+    flat = F.concat(F.substring("point", 1, F.length("point") - 2), F.lit(b"\0\0"))
+    own = queries.join(nodes, "id").select("query", flat.alias("own"))
+
+    def scored(pairs: DataFrame, hop: int) -> DataFrame:
+        found = pairs.join(nodes, "id").join(own, "query")
+        return found.select("query", "id", _dot("f2")("point", "own").alias("score"), F.lit(hop).alias("hop"))
+
+    start = F.array_union("near.id", F.array(*[F.lit(e) for e in entries]).cast("array<long>"))
+    start = queries.join(graph, "id", "left").select("query", F.explode(F.coalesce(start, F.array(*map(F.lit, entries)))).alias("id"))
+    met = materialize(scored(start.join(queries, ["query", "id"], "left_anti"), 0), "met")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     for hop in range(1, HOPS + 1):
         # Of the best nodes met, go on from those that are new since the last hop.
@@ -166,10 +176,7 @@ def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame
         best = best.where(F.col("hop") == hop - 1).select("query", F.col("id").alias("group"))
         seen = met.select("query", "id").unionByName(queries)
         new = best.join(links, "group").select("query", "id").distinct().join(seen, ["query", "id"], "left_anti")
-        scored = new.join(nodes, "id").join(own, "query").select(
-            "query", "id", _dot("f2")("point", "own").alias("score"), F.lit(hop).alias("hop")
-        )
-        met = materialize(met.unionByName(scored), "met")
+        met = materialize(met.unionByName(scored(new, hop)), "met")
     return met
 
 
@@ -203,12 +210,14 @@ def nearest(
     copies = materialize(
         copies.groupBy("vector").agg(F.min("id").alias("id"), F.sort_array(F.collect_list("id")).alias("ids")), "nodes"
     )
-    longest = float(copies.agg(F.max(F.sqrt(_dot("f8")("vector", "vector")))).first()[0])
+    longer = copies.select("id", F.sqrt(_dot("f8")("vector", "vector")).alias("length")).orderBy(F.desc("length"), "id")
+    entries = longer.limit(ENTRIES).collect()
+    longest = entries[0]["length"]
     nodes = materialize(copies.select("id", _point(F.col("vector"), longest).alias("point")), "points")
     asking = rows.where("asks").select(F.col("id").alias("query"), "vector")
     asking = materialize(asking.join(copies.select("vector", "id"), "vector"), "queries")
     queries = asking.select("query", "id")
-    met = _search(queries, nodes, neighbour_graph(nodes)).select("query", "id", "score")
+    met = _search(queries, nodes, neighbour_graph(nodes), [row["id"] for row in entries]).select("query", "id", "score")
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     met = met.withColumn("rank", best).where(F.col("rank") <= 2 * count).select("query", "id").unionByName(queries)
     found = met.join(copies.withColumnRenamed("vector", "other"), "id").drop("id")
