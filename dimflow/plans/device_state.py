@@ -44,7 +44,7 @@ def orphan_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Devices currently described that never sent a reading."""
     t = load_topics(spark, folder)
     cur = current_table(t.changes(), _device_fields(t))
-    fact_keys = t.facts().select("join_key")
+    fact_keys = t.facts().select("join_key").distinct()
     return cur.join(fact_keys, "join_key", "left_anti").select("join_key", "device", "updated_at")
 
 

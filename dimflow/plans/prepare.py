@@ -59,9 +59,9 @@ def split_dump(dump: DataFrame) -> Prepared:
 def write_prepared(spark: SparkSession, p: Prepared, out_dir: str) -> DataFrame:
     """Write facts and dimension as Avro, the join as CSV and JSON; never overwrite.
 
-    The join is sorted once into Parquet; the CSV and JSON copies are then
-    map-only rewrites of those files, which keep their order.  Returns the
-    sorted join as written.
+    The join is written once as Parquet and sorted again for each of the CSV
+    and JSON copies: files that are read back come in no certain order.
+    Returns the join as written.
     """
     p.facts.write.mode("errorifexists").format(AVRO).save(f"{out_dir}/facts")
     (
@@ -69,10 +69,11 @@ def write_prepared(spark: SparkSession, p: Prepared, out_dir: str) -> DataFrame:
         .coalesce(MAX_DIMENSION_FILES)
         .write.mode("errorifexists").format(AVRO).save(f"{out_dir}/dimension")
     )
-    p.joined.orderBy(F.col("_id").asc_nulls_first()).write.mode("errorifexists").parquet(f"{out_dir}/canonical")
+    p.joined.write.mode("errorifexists").parquet(f"{out_dir}/canonical")
     canonical = spark.read.parquet(f"{out_dir}/canonical")
-    canonical.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/canonical_csv")
-    canonical.write.mode("errorifexists").json(f"{out_dir}/canonical_json")
+    in_order = canonical.orderBy(F.col("_id").asc_nulls_first())
+    in_order.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/canonical_csv")
+    in_order.write.mode("errorifexists").json(f"{out_dir}/canonical_json")
     return canonical.select(*JOINED_COLUMNS)
 
 

@@ -61,6 +61,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for n in NUMERIC:
         raw = F.col(f"__raw_{n}")
         numbers_ok = numbers_ok & (raw.isNull() | raw.rlike(_NUMBER))
+    # A time that no 64-bit number holds is a bad number too.
+    time = F.col("__raw_m_time")
+    numbers_ok = numbers_ok & (time.isNull() | time.try_cast("double").try_cast("long").isNotNull())
     status = (
         F.when(F.col("line_no") == 1, F.lit(HEADER))
         .when(F.col("__text") == "", F.lit(EMPTY))
@@ -74,7 +77,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for n in DUMP_COLUMNS:
         raw = F.col(f"__raw_{n}")
         if n == "m_time":
-            v = raw.cast("double").cast("long")
+            v = raw.try_cast("double").try_cast("long")
         elif n in NUMERIC:
             v = raw.cast("double")
         else:
