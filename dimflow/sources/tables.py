@@ -17,6 +17,9 @@ SCHEMA_VERSIONS = "schema_versions"
 JOIN_RUNS = "join_runs"
 EMIT_LOG = "emit_log"
 
+#: Session setting: into how many partitions batch inputs are dealt before decoding.
+INPUT_PARTITIONS = "spark.dimflow.inputPartitions"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -28,18 +31,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when its files give fewer partitions.
+    """Deal a batch input anew over ``spark.dimflow.inputPartitions`` partitions, if the session sets that.
 
-    Decoding is CPU work per message; a large input already arrives in many
-    file splits and is left alone, while a small one (a single row group)
-    would otherwise decode in one task.
+    Decoding is CPU work per message.  Inputs of many file splits need no
+    shuffle before it, so by default there is none; set the number where
+    tables are small files with a single row group each.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df if partitions is None or df.isStreaming else df.repartition(int(partitions))
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Load table ``name`` spread over all cores (see ``spread``)."""
+    """Load table ``name``, dealt anew if the session asks for it (see ``spread``)."""
     return spread(read_table(spark, folder, name))

@@ -11,8 +11,7 @@ batch id, so a replayed batch rewrites the same files.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,10 +33,10 @@ def read_files(spark: SparkSession, folder: str, files_per_batch: int = 1) -> Da
 
 
 def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
-    except AnalysisException:
+    """What the batches before this one wrote; the first batch has none before it."""
+    if batch_id == 0:
         return None
+    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def start_ingest(spark: SparkSession, files: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
@@ -52,13 +51,10 @@ def start_ingest(spark: SparkSession, files: DataFrame, out_dir: str, trigger: d
             format_epoch_seconds(F.col("m_time")).alias("m_time"), "join_key",
         )
         facts.write.mode("overwrite").parquet(f"{out_dir}/facts/batch_id={batch_id}")
-        first_file = Window.partitionBy("join_key")
         candidates = (
             rows.where(F.col("join_key").isNotNull())
-            .withColumn("__first", F.min("file").over(first_file))
-            .where(F.col("file") == F.col("__first"))
             .groupBy("join_key")
-            .agg(F.min(F.struct("d_desc", "optx_hostname", "device")).alias("d"))
+            .agg(F.min(F.struct("file", "d_desc", "optx_hostname", "device")).alias("d"))
             .select("join_key", "d.d_desc", "d.optx_hostname", "d.device")
         )
         known = _previous(spark, f"{out_dir}/dimension", batch_id)

@@ -10,7 +10,6 @@ never holds records earlier than the previous batch's.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,10 +21,9 @@ STATE_SCHEMA = "run_id bigint, records bigint, t_last timestamp, t1 timestamp"
 
 def _previous_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """Each run's state as of the latest batch before ``batch_id`` (empty at first)."""
-    try:
-        written = spark.read.parquet(root)
-    except AnalysisException:
+    if batch_id == 0:
         return spark.createDataFrame([], STATE_SCHEMA)
+    written = spark.read.parquet(root)
     latest = (
         written.where(F.col("batch_id") < batch_id)
         .groupBy("run_id")

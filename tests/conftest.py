@@ -23,6 +23,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.dimflow.inputPartitions", "8")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")

@@ -1,6 +1,7 @@
 """Reports with approximate or structural answers, checked by their stated tolerances."""
 
 import math
+import statistics
 
 import pyarrow.parquet as pq
 import pytest
@@ -115,3 +116,33 @@ def test_merged_schema_and_clashes(spark):
         merged_fields([Field("join_key", "string"), Field("Name", "string")], [Field("name", "string")], "join_key")
     with pytest.raises(ValueError):
         merged_fields([Field("join_key", "string"), Field("v", "string")], [Field("v", "double")], "join_key")
+
+
+def _dump(spark, folder, rows):
+    """A dump of readings made up for the test: (device, metric, value) of a ceiling of 100."""
+    rows = [(f"{key:<23}:{at:016x}", label, 100.0, value, at) for at, (key, label, value) in enumerate(rows)]
+    spark.createDataFrame(rows, "_id string, m_label string, m_max double, m_val double, m_time long").write.parquet(
+        f"{folder}/metric_dump.parquet"
+    )
+    return str(folder)
+
+
+def test_anomalies_are_judged_by_the_other_readings(spark, tmp_path):
+    usual = [10.0, 11.0, 9.0, 10.5, 9.5]
+    rows = [("a", "cpu", v) for v in [*usual, 90.0]] + [("b", "cpu", 5.0)] * 6 + [("c", None, 1.0)]
+    found = dump_reports.reading_anomaly_flags(spark, _dump(spark, tmp_path, rows)).collect()
+    assert len(found) == len(rows)
+    assert [(r.join_key.strip(), r.m_val) for r in found if r.anomalous] == [("a", 90.0)]
+    outlier = next(r for r in found if r.anomalous)
+    assert outlier.baseline_readings == 5
+    assert math.isclose(outlier.baseline_mean, statistics.mean(usual), rel_tol=1e-9)
+    assert math.isclose(outlier.baseline_std, statistics.stdev(usual), rel_tol=1e-6)
+
+
+def test_devices_cluster_by_their_utilisation(spark, tmp_path):
+    rows = [(f"{kind}{at}", metric, level + at) for kind, metric, level in
+            [("busy", "cpu", 80.0), ("busy", "mem", 85.0), ("idle", "cpu", 2.0), ("idle", "mem", 5.0)] for at in range(5)]
+    found = dump_reports.device_metric_clusters(spark, _dump(spark, tmp_path, rows), k=2).collect()
+    clusters = {kind: {r.cluster for r in found if r.join_key.startswith(kind)} for kind in ("busy", "idle")}
+    assert len(found) == 10 and all(len(c) == 1 for c in clusters.values()) and clusters["busy"] != clusters["idle"]
+    assert {r.join_key.strip(): r.utilisation for r in found}["busy1"] == {"cpu": 0.81, "mem": 0.86}
