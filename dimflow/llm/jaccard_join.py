@@ -6,7 +6,10 @@
    one group of candidates.
 3. First, a few members of each group are compared with all others.  Large
    groups of near copies become connected by that.
-4. Then all members of each group that are still apart are compared, in blocks,
+4. In groups that are still apart, each text is compared with the one nearest to
+   it by sketch among those it is not linked with.  This connects nearly all
+   that belong together, by few pairs.
+5. Then all members of each group that are still apart are compared, in blocks,
    so no task holds a large group and no pair is left out.
 
 Pairs are first compared by small sketches, which never rule out a similar
@@ -102,10 +105,11 @@ def candidate_groups(texts: DataFrame, common: np.ndarray) -> DataFrame:
     return signed.join(once, "group").select("group", "members", "id")
 
 
-def _candidates(pivots: int):
+def _candidates(pivots: int, nearest: bool):
     """Pairs of each block pair whose sizes and sketches allow them to be similar.
 
     With ``pivots``, only so many members of the first block are compared with the others.
+    With ``nearest``, each member outside the block pair's most frequent label gives one pair at most.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,13 +125,19 @@ def _candidates(pivots: int):
                 continue
             bits, same = part_enum.fold(sketches[start:end]), low[start] == high[start]
             left = np.flatnonzero(own == low[start])
+            if nearest:
+                labels, counts = np.unique(part, return_counts=True)
+                left = np.flatnonzero(part != labels[counts.argmax()])
             for at in (left[:pivots] if pivots else left).tolist():
-                right = np.flatnonzero(own == high[start])
-                if same and not pivots:
+                right = np.flatnonzero((own != own[at]) | same if nearest else own == high[start])
+                if same and not pivots and not nearest:
                     right = right[right > at]
                 right = right[(part[right] != part[at]) & (100 * np.minimum(size[right], size[at]) >= 75 * np.maximum(size[right], size[at]))]
                 apart = np.bitwise_count(bits[right] ^ bits[at]).sum(axis=1, dtype=np.int64)
-                right = right[7 * apart <= size[right] + size[at]]
+                allowed = 7 * apart <= size[right] + size[at]
+                right = right[allowed]
+                if nearest and len(right):
+                    right = right[[apart[allowed].argmin()]]
                 pair = np.stack([np.full(len(right), ids[start + at]), ids[start + right]])
                 found.append(np.sort(pair, axis=0))
         one, other = np.unique(np.concatenate(found, axis=1), axis=1)
@@ -136,7 +146,7 @@ def _candidates(pivots: int):
     return pairs
 
 
-def candidate_pairs(members: DataFrame, pivots: int = 0) -> DataFrame:
+def candidate_pairs(members: DataFrame, pivots: int = 0, nearest: bool = False) -> DataFrame:
     """``members(group, members, id, n, sketch, label)`` → pairs ``(a, b)`` of different labels to be compared."""
     blocks = F.ceil(F.col("members") / BLOCK)
     rows = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
@@ -148,7 +158,7 @@ def candidate_pairs(members: DataFrame, pivots: int = 0) -> DataFrame:
         rows = rows.where("low = 0")
     tasks = members.count() // ROWS_PER_TASK + 1
     rows = rows.withColumn("task", F.pmod(F.xxhash64("group", "low", "high"), F.lit(tasks))).drop("other", "members")
-    return rows.groupBy("task").applyInArrow(_candidates(pivots), "a long, b long").distinct()
+    return rows.groupBy("task").applyInArrow(_candidates(pivots, nearest), "a long, b long").distinct()
 
 
 def _may_be_in(ids: DataFrame) -> Callable[[Column], Column]:
@@ -179,6 +189,14 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(_alike("set_a", "set_b")).select("a", "b")
 
 
+def still_apart(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` of the groups that ``links`` do not connect, with fine sketches and the least id each is linked with."""
+    label = components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
+    labelled = members.join(label, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    apart = labelled.groupBy("group").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
+    return labelled.join(apart.select("group"), "group").join(sets.select("id", "n", F.col("fine").alias("sketch")), "id")
+
+
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)`` for each row of ``docs``; ids are whole numbers.
 
@@ -195,13 +213,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     first = members.join(sets.select("id", "n", "sketch"), "id").withColumn("label", F.col("id"))
     first = candidate_pairs(first, PIVOTS)
     links = materialize(similar(materialize(first, "first_pairs"), texts), "first_links")
-    label = components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
-    apart = members.where(F.col("members") > PIVOTS + 1)  # smaller groups are done
-    apart = apart.join(label, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    open_groups = apart.groupBy("group").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
-    apart = apart.join(open_groups.select("group"), "group").join(sets.select("id", "n", F.col("fine").alias("sketch")), "id")
-    second = candidate_pairs(materialize(apart, "still_apart"))
-    links = links.unionByName(similar(materialize(second, "second_pairs"), texts))
+    members = members.where(F.col("members") > PIVOTS + 1)  # smaller groups are done
+    apart = materialize(still_apart(members, links, sets), "apart_after_first")
+    nearest = materialize(candidate_pairs(apart, nearest=True), "nearest_pairs")
+    links = materialize(links.unionByName(similar(nearest, texts)), "nearest_links")
+    apart = materialize(still_apart(apart.select(*members.columns), links, sets), "still_apart")
+    last = materialize(candidate_pairs(apart), "last_pairs")
+    links = links.unionByName(similar(last, texts))
     links = links.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     found = components(links).withColumnRenamed("node", "id")
     return sets.join(found, "id", "left").select(
