@@ -1,26 +1,25 @@
-"""Framed Avro records as Spark column expressions.
+"""Framed Avro records, decoded and encoded by whole Arrow batches.
 
 A framed record is a zero byte, the writer schema's id as four big-endian
-bytes, and the Avro binary body of the record.  Decoding and encoding are
-both run on the executors, partition by partition.
+bytes, and the Avro binary body of the record.
 
 Supported field types are the unions of ``null`` with ``string``, ``bytes``,
 ``double``, ``float``, ``long``, ``int`` or ``boolean`` (and those types
 without a union), which covers every record the topics carry.
 
-Encoding builds the bytes with built-in functions (concatenation, hex and
-bit arithmetic), so it runs inside generated code.  Decoding walks each
-body field by field in an Arrow-batched map over the partitions; a body is
-valid only when the walk ends exactly at the last byte and every string is
-valid UTF-8.
+Both directions go field by field, not record by record: NumPy keeps the
+position of every record of a batch and moves them all past one field at a
+time.  A body is valid only when the walk ends exactly at its last byte, every
+number fits its type and every string is valid UTF-8.
 """
 
 from __future__ import annotations
 
 import json
-import struct
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -32,6 +31,8 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructField,
+    StructType,
 )
 
 from dimflow.functions.shipping import ship_by_value
@@ -50,7 +51,12 @@ _SPARK_TYPES: dict[str, DataType] = {
     "int": IntegerType(),
     "boolean": BooleanType(),
 }
-_AVRO_NAMES = {type(v): k for k, v in _SPARK_TYPES.items()}
+_ARROW_TYPES = {
+    "string": pa.string(), "bytes": pa.binary(), "double": pa.float64(), "float": pa.float32(),
+    "long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(),
+}
+_FIXED = {"double": np.dtype("<f8"), "float": np.dtype("<f4"), "boolean": np.dtype("u1")}
+_PADDING = 32  # zero bytes after a batch, so that a read at any record's end stays inside
 
 
 @dataclass(frozen=True)
@@ -106,34 +112,9 @@ def parse_schema(subject: str, version: int, schema_id: int, text: str) -> Recor
     return RecordSchema(subject, int(version), int(schema_id), doc.get("name", subject), tuple(fields))
 
 
-def avro_type_name(data_type: DataType) -> str:
-    """The Avro primitive type that carries a Spark type."""
-    try:
-        return _AVRO_NAMES[type(data_type)]
-    except KeyError as exc:
-        raise ValueError(f"type {data_type.simpleString()} has no Avro encoding here") from exc
-
-
-# --------------------------------------------------------------------------
-# byte-level reads
-# --------------------------------------------------------------------------
-
-def _band(a: Column, b: Column) -> Column:
-    return a.bitwiseAND(b)
-
-
-def _uint_be(hex_text: Column) -> Column:
-    return F.conv(hex_text, 16, 10).cast("long")
-
-
-def _swap_hex(hex_text: Column, width: int) -> Column:
-    """Reverse the byte order of ``width`` bytes written as hex text."""
-    return F.concat(*[hex_text.substr(2 * i + 1, 2) for i in reversed(range(width))])
-
-
 def frame_schema_id(value: Column) -> Column:
     """Schema id of a framed value: bytes 2 to 5 as a big-endian signed int."""
-    raw = _uint_be(F.hex(F.substring(value, 2, 4)))
+    raw = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long")
     return F.when(raw >= F.lit(2**31), raw - F.lit(2**32)).otherwise(raw).cast("int")
 
 
@@ -144,181 +125,124 @@ def frame_ok(value: Column) -> Column:
     )
 
 
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    """Zig-zag varint at ``pos``: (value, next position); IndexError past the end."""
-    raw = shift = 0
-    for _ in range(10):
-        b = buf[pos]
-        pos += 1
-        raw |= (b & 0x7F) << shift
-        if b < 0x80:
-            return (raw >> 1) ^ -(raw & 1), pos
-        shift += 7
-    raise ValueError("varint longer than 10 bytes")
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``start`` to ``start + length`` of all spans, one after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
-def decode_value(value: bytes | None, layouts: dict[int, list[tuple]]) -> tuple:
-    """Decode one framed value: (schema_id, known, ok, record or None).
+# --------------------------------------------------------------------------
+# decoding
+# --------------------------------------------------------------------------
 
-    ``layouts`` maps a schema id to its fields as (name, type, value branch,
-    null branch).  ``ok`` holds only when the body is exactly one record of
-    that schema with valid UTF-8 strings.
-    """
-    if value is None or len(value) < FRAME_HEADER or value[0] != MAGIC_BYTE:
-        return None, False, False, None
-    sid = int.from_bytes(value[1:5], "big", signed=True)
-    layout = layouts.get(sid)
-    if layout is None:
-        return sid, False, False, None
-    pos, end, rec = FRAME_HEADER, len(value), {}
+def _read_longs(data: np.ndarray, pos: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Zig-zag varints at ``pos``: their values, the next positions, and which are whole and fit 64 bits."""
+    raw, pos = np.zeros(len(pos), np.uint64), pos.copy()
+    more, good = np.ones(len(pos), bool), np.ones(len(pos), bool)
+    for shift in range(0, 70, 7):
+        byte = np.where(more, data[pos], 0)
+        good &= ~more | ((pos < end) & ((shift < 63) | (byte < 2)))
+        raw |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
+        pos += more
+        more = byte >= 0x80
+        if not more.any():
+            break
+    return (raw >> np.uint64(1)).astype(np.int64) ^ -(raw & np.uint64(1)).astype(np.int64), pos, good
+
+
+def _text_errors(values: pa.Array) -> np.ndarray:
+    """Which binary values are not valid UTF-8; valid runs are tested at once."""
     try:
-        for name, typ, value_branch, null_branch in layout:
-            if value_branch is not None:
-                branch, pos = _read_long(value, pos)
-                if branch == null_branch:
-                    rec[name] = None
-                    continue
-                if branch != value_branch:
-                    return sid, True, False, None
-            if typ in ("string", "bytes"):
-                length, pos = _read_long(value, pos)
-                if length < 0 or pos + length > end:
-                    return sid, True, False, None
-                raw = value[pos:pos + length]
-                rec[name] = raw.decode("utf-8") if typ == "string" else raw
-                pos += length
-            elif typ in ("double", "float"):
-                width = 8 if typ == "double" else 4
-                if pos + width > end:
-                    return sid, True, False, None
-                rec[name] = struct.unpack_from("<d" if typ == "double" else "<f", value, pos)[0]
-                pos += width
-            elif typ == "boolean":
-                if value[pos] > 1:
-                    return sid, True, False, None
-                rec[name] = value[pos] == 1
-                pos += 1
-            else:
-                num, pos = _read_long(value, pos)
-                if typ == "int" and not -(2**31) <= num < 2**31:
-                    return sid, True, False, None
-                rec[name] = num
-    except (IndexError, ValueError, UnicodeDecodeError):
-        return sid, True, False, None
-    if pos != end:
-        return sid, True, False, None
-    return sid, True, True, rec
+        values.cast(pa.string())
+        return np.zeros(len(values), bool)
+    except pa.ArrowInvalid:
+        if len(values) == 1:
+            return np.ones(1, bool)
+    half = len(values) // 2
+    return np.concatenate([_text_errors(values[:half]), _text_errors(values[half:])])
 
 
-_KINDS = {"string": 0, "bytes": 1, "double": 2, "float": 3, "long": 4, "int": 5, "boolean": 6}
+def _binary_array(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, valid: np.ndarray) -> pa.Array:
+    """The given spans of ``data`` as binary values, null where not ``valid``."""
+    lengths = np.where(valid, lengths, 0)
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    buffers = [np.packbits(valid, bitorder="little"), offsets, data[_spans(starts, lengths)]]
+    return pa.Array.from_buffers(pa.binary(), len(valid), [pa.py_buffer(x) for x in buffers])
 
 
-def compile_layouts(versions: list[RecordSchema], target: list[str]) -> dict[int, tuple]:
-    """Per schema id, its fields as (target column or -1, kind, value tag byte, null tag byte).
+def _read_records(data: np.ndarray, start: np.ndarray, end: np.ndarray, fields: tuple[Field, ...]) -> tuple[np.ndarray, dict]:
+    """Read records of one schema side by side.
 
-    Tag bytes are the one-byte varints of the union indexes (-1 when the
-    field is not a union or not nullable).
-    """
-    index = {n: i for i, n in enumerate(target)}
-    return {
-        v.schema_id: tuple(
-            (
-                index.get(f.name, -1),
-                _KINDS[f.type],
-                -1 if f.value_branch is None else 2 * f.value_branch,
-                -1 if f.null_branch is None else 2 * f.null_branch,
-            )
-            for f in v.fields
-        )
-        for v in versions
-    }
-
-
-def decode_values(values: list, compiled: dict[int, tuple], width: int) -> tuple[list, list, list, list]:
-    """Decode a batch of framed values into (ids, known, ok, rows of ``width`` fields).
-
-    Same rules as ``decode_value``; written for speed, with one-byte varints
-    (short strings, union tags) taken on a fast path.
+    Returns which of them are sound, and for each field ``(valid, values)``, or
+    ``(valid, starts, lengths)`` for text and bytes.
     """
-    unpack_double = struct.Struct("<d").unpack_from
-    unpack_float = struct.Struct("<f").unpack_from
-    ids, known, ok, rows = [], [], [], []
-    empty = (None,) * width
-    for value in values:
-        if value is None or len(value) < FRAME_HEADER or value[0] != MAGIC_BYTE:
-            ids.append(None)
-            known.append(False)
-            ok.append(False)
-            rows.append(empty)
-            continue
-        sid = int.from_bytes(value[1:5], "big", signed=True)
-        ids.append(sid)
-        layout = compiled.get(sid)
-        if layout is None:
-            known.append(False)
-            ok.append(False)
-            rows.append(empty)
+    sound, pos, found = np.ones(len(start), bool), start, {}
+    for f in fields:
+        has = sound
+        if f.value_branch is not None:
+            branch, pos, good = _read_longs(data, pos, end)
+            has = good & (branch == f.value_branch)
+            sound = sound & (has | (good & (branch == (-1 if f.null_branch is None else f.null_branch))))
+            pos = np.where(sound, pos, start)
+        if f.type in _FIXED:
+            kind = _FIXED[f.type]
+            values = data[pos[:, None] + np.arange(kind.itemsize)].view(kind)[:, 0]
+            after = pos + kind.itemsize
+            good = after <= end
+            if f.type == "boolean":
+                good, values = good & (values < 2), values == 1
+            found[f.name] = has, values
+        else:
+            values, after, good = _read_longs(data, pos, end)
+            if f.type in ("string", "bytes"):
+                good = good & (values >= 0) & (values <= end - after)
+                found[f.name] = has, after, values
+                if f.type == "string":
+                    text = _binary_array(data, after, values, has & sound & good)
+                    good = good & ~_text_errors(text)
+                after = after + np.where(good, values, 0)
+            else:
+                if f.type == "int":
+                    good = good & (values >= -(2**31)) & (values < 2**31)
+                found[f.name] = has, values
+        sound = sound & (good | ~has)
+        pos = np.where(sound, np.where(has, after, pos), start)
+    return sound & (pos == end), found
+
+
+def decode_batch(values: pa.Array, versions: list[RecordSchema], target: list[Field]) -> list[pa.Array]:
+    """Decode framed values: schema id, whether it is known, whether the body is sound, and each target field."""
+    values, n = values.cast(pa.large_binary()), len(values)
+    _, offsets, content = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + n + 1] if n else np.zeros(1, np.int64)
+    content = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
+    data = np.concatenate([content, np.zeros(_PADDING, np.uint8)])
+    start, end = offsets[:-1] - offsets[0], offsets[1:] - offsets[0]
+    framed = values.is_valid().to_numpy(zero_copy_only=False) & (end - start >= FRAME_HEADER) & (data[start] == MAGIC_BYTE)
+    ids = data[start[:, None] + np.arange(1, FRAME_HEADER)].view(">i4")[:, 0].astype(np.int32)
+    known, sound = np.zeros(n, bool), np.zeros(n, bool)
+    valid = {f.name: np.zeros(n, bool) for f in target}
+    first = {f.name: np.zeros(n, _FIXED.get(f.type, np.int64)) for f in target}
+    length = {f.name: np.zeros(n, np.int64) for f in target if f.type in ("string", "bytes")}
+    for version in versions:
+        rows = np.flatnonzero(framed & (ids == version.schema_id))
+        if not len(rows):
             continue
-        known.append(True)
-        row = [None] * width
-        pos, end, good = FRAME_HEADER, len(value), True
-        try:
-            for tidx, kind, vtag, ntag in layout:
-                if vtag >= 0:
-                    tag = value[pos]
-                    pos += 1
-                    if tag == ntag:
-                        continue
-                    if tag != vtag:
-                        good = False
-                        break
-                if kind <= 1:
-                    n = value[pos]
-                    if n < 0x80:
-                        length = (n >> 1) ^ -(n & 1)
-                        pos += 1
-                    else:
-                        length, pos = _read_long(value, pos)
-                    stop = pos + length
-                    if length < 0 or stop > end:
-                        good = False
-                        break
-                    item = value[pos:stop].decode("utf-8") if kind == 0 else value[pos:stop]
-                    pos = stop
-                elif kind == 2:
-                    if pos + 8 > end:
-                        good = False
-                        break
-                    item = unpack_double(value, pos)[0]
-                    pos += 8
-                elif kind == 3:
-                    if pos + 4 > end:
-                        good = False
-                        break
-                    item = unpack_float(value, pos)[0]
-                    pos += 4
-                elif kind == 6:
-                    if value[pos] > 1:
-                        good = False
-                        break
-                    item = value[pos] == 1
-                    pos += 1
-                else:
-                    item, pos = _read_long(value, pos)
-                    if kind == 5 and not -(2**31) <= item < 2**31:
-                        good = False
-                        break
-                if tidx >= 0:
-                    row[tidx] = item
-        except (IndexError, ValueError, UnicodeDecodeError):
-            good = False
-        if good and pos == end:
-            ok.append(True)
-            rows.append(row)
+        known[rows] = True
+        sound[rows], found = _read_records(data, start[rows] + FRAME_HEADER, end[rows], version.fields)
+        for name in valid.keys() & found.keys():
+            has, values_or_starts, *lengths = found[name]
+            valid[name][rows] = has & sound[rows]
+            first[name][rows] = values_or_starts
+            if lengths:
+                length[name][rows] = lengths[0]
+    columns = [pa.array(ids, mask=~framed), pa.array(known), pa.array(sound)]
+    for f in target:
+        if f.name in length:
+            columns.append(_binary_array(data, first[f.name], length[f.name], valid[f.name]).cast(_ARROW_TYPES[f.type]))
         else:
-            ok.append(False)
-            rows.append(empty)
-    return ids, known, ok, rows
+            columns.append(pa.array(first[f.name], mask=~valid[f.name]).cast(_ARROW_TYPES[f.type]))
+    return columns
 
 
 def decode_framed(
@@ -327,6 +251,7 @@ def decode_framed(
     versions: list[RecordSchema],
     target: list[Field],
     prefix: str = "__avro",
+    keep_value: bool = True,
 ) -> DataFrame:
     """Decode framed values of ``value_col`` under the schema each value names.
 
@@ -334,15 +259,9 @@ def decode_framed(
     (the id is one of ``versions``), ``{prefix}_ok`` (the body is exactly one
     valid record of that version) and one column per ``target`` field, read
     by name.  A target field that the value's version lacks is null, never
-    its default.  Shared names must have one type in every version.
-
-    Runs as an Arrow-batched map over each partition: the per-record reader
-    is a small helper, the rows stay where Spark partitioned them, and the
-    output is typed columns again.
+    its default.  Shared names must have one type in every version.  Without
+    ``keep_value``, ``value_col`` itself is left out.
     """
-    import pyarrow as pa
-    from pyspark.sql.types import StructField, StructType
-
     by_name = {f.name: f for f in target}
     for v in versions:
         for f in v.fields:
@@ -351,29 +270,19 @@ def decode_framed(
                     f"field {f.name} is {f.type} in schema {v.schema_id} "
                     f"but {by_name[f.name].type} in the target"
                 )
-    names = [f.name for f in target]
-    compiled = compile_layouts(versions, names)
-    added = [
+    kept = [f for f in df.schema.fields if keep_value or f.name != value_col]
+    out_schema = StructType([
+        *kept,
         StructField("schema_id", IntegerType()),
         StructField(f"{prefix}_known", BooleanType(), False),
         StructField(f"{prefix}_ok", BooleanType(), False),
-    ] + [StructField(f.name, f.spark_type) for f in target]
-    out_schema = StructType(list(df.schema.fields) + added)
-    arrow_types = {
-        "string": pa.string(), "bytes": pa.binary(), "double": pa.float64(), "float": pa.float32(),
-        "long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(),
-    }
-    types = [arrow_types[f.type] for f in target]
-    width = len(names)
-    value_index = df.columns.index(value_col)
+        *[StructField(f.name, f.spark_type) for f in target],
+    ])
+    value_at, kept_at = df.columns.index(value_col), [df.columns.index(f.name) for f in kept]
 
     def decode_batches(batches):
         for batch in batches:
-            ids, known, ok, rows = decode_values(batch.column(value_index).to_pylist(), compiled, width)
-            cols = list(zip(*rows)) if rows else [[] for _ in range(width)]
-            arrays = list(batch.columns) + [
-                pa.array(ids, pa.int32()), pa.array(known, pa.bool_()), pa.array(ok, pa.bool_()),
-            ] + [pa.array(list(c), t) for c, t in zip(cols, types)]
+            arrays = [batch.column(i) for i in kept_at] + decode_batch(batch.column(value_at), versions, target)
             yield pa.RecordBatch.from_arrays(arrays, names=out_schema.names)
 
     return df.mapInArrow(decode_batches, out_schema)
@@ -383,69 +292,76 @@ def decode_framed(
 # encoding
 # --------------------------------------------------------------------------
 
-def _empty() -> Column:
-    return F.unhex(F.lit(""))
-
-
-def _byte(n: Column) -> Column:
-    return F.unhex(F.lpad(F.hex(n), 2, "0"))
+def _varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Zig-zag varints of whole numbers: their bytes, and how many each has."""
+    numbers = numbers.astype(np.int64)
+    raw = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
+    left = raw[:, None] >> np.arange(0, 70, 7, dtype=np.uint64)
+    lengths = np.maximum((left != 0).sum(axis=1), 1)
+    place = np.arange(10)
+    parts = (left & np.uint64(0x7F)).astype(np.uint8) | np.where(place < lengths[:, None] - 1, 0x80, 0).astype(np.uint8)
+    return parts[place < lengths[:, None]], lengths
 
 
-def _varint_bytes(zz: Column, max_bytes: int) -> Column:
-    """Avro varint bytes of a non-negative (already zig-zagged) long."""
+def _field_parts(f: Field, values: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """One field of all records as parts ``(bytes, length per record)`` that follow one another."""
+    has = values.is_valid().to_numpy(zero_copy_only=False)
     parts = []
-    for k in range(max_bytes):
-        chunk = F.shiftrightunsigned(zz, 7 * k)
-        more = F.shiftrightunsigned(zz, 7 * (k + 1)) != 0
-        b = _band(chunk, F.lit(127)) + F.when(more, F.lit(128)).otherwise(F.lit(0))
-        parts.append(_byte(b) if k == 0 else F.when(chunk != 0, _byte(b)).otherwise(_empty()))
-    return F.concat(*parts)
-
-
-def _zigzag(n: Column) -> Column:
-    n = n.cast("long")
-    return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-
-
-def _le_bytes_of_long(bits: Column, width: int) -> Column:
-    """The low ``width`` bytes of a long, little-endian."""
-    masked = bits if width == 8 else _band(bits, F.lit(0xFFFFFFFF))
-    return F.unhex(_swap_hex(F.lpad(F.hex(masked), 2 * width, "0"), width))
-
-
-def encode_value(f: Field, col: Column) -> Column:
-    """Avro binary encoding of one field value (including its union branch)."""
-    if f.type == "string" or f.type == "bytes":
-        b = F.encode(col, "UTF-8") if f.type == "string" else col
-        payload = F.concat(_varint_bytes(_zigzag(F.octet_length(b)), 5), b)
-    elif f.type == "double":
-        bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), col.cast("double"))
-        payload = _le_bytes_of_long(bits.cast("long"), 8)
-    elif f.type == "float":
-        bits = F.java_method(F.lit("java.lang.Float"), F.lit("floatToRawIntBits"), col.cast("float"))
-        payload = _le_bytes_of_long(bits.cast("long"), 4)
-    elif f.type == "boolean":
-        payload = _byte(F.when(col, F.lit(1)).otherwise(F.lit(0)))
+    if f.value_branch is not None:
+        parts.append(_varints(np.where(has, f.value_branch, f.null_branch or 0)))
+    present = values.drop_null().cast(_ARROW_TYPES[f.type])
+    own = []
+    if f.type in ("string", "bytes"):
+        present = present.cast(pa.large_binary())
+        offsets = np.frombuffer(present.buffers()[1] or bytes(8), np.int64)[present.offset : present.offset + len(present) + 1]
+        content = np.frombuffer(present.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+        own = [_varints(np.diff(offsets)), (content, np.diff(offsets))]
+    elif f.type in _FIXED:
+        kind = _FIXED[f.type]
+        flat = present.to_numpy(zero_copy_only=False).astype(kind).view(np.uint8)
+        own = [(flat, np.full(len(present), kind.itemsize))]
     else:
-        payload = _varint_bytes(_zigzag(col), 10)
-    if f.value_branch is None:
-        return payload
-    value_tag = _byte(F.lit(2 * f.value_branch))
-    if f.null_branch is None:
-        return F.concat(value_tag, payload)
-    null_tag = _byte(F.lit(2 * f.null_branch))
-    return F.when(col.isNull(), null_tag).otherwise(F.concat(value_tag, payload))
+        own = [_varints(present.to_numpy(zero_copy_only=False))]
+    for flat, lengths in own:
+        every = np.zeros(len(values), np.int64)
+        every[has] = lengths
+        parts.append((flat, every))
+    return parts
+
+
+def encode_batch(header: bytes, fields: list[Field], columns: list[pa.Array]) -> pa.Array:
+    """``header`` and the Avro body of each record; null where a field that can't be null is."""
+    n, valid = len(columns[0]), np.ones(len(columns[0]), bool)
+    parts = [(np.tile(np.frombuffer(header, np.uint8), n), np.full(n, len(header)))]
+    for f, values in zip(fields, columns, strict=True):
+        if f.null_branch is None:
+            valid &= values.is_valid().to_numpy(zero_copy_only=False)
+        parts += _field_parts(f, values)
+    lengths = np.sum([length for _, length in parts], axis=0)
+    start = np.cumsum(lengths) - lengths
+    data, at = np.zeros(lengths.sum(), np.uint8), start.copy()
+    for flat, length in parts:
+        data[_spans(at, length)] = flat
+        at += length
+    return _binary_array(data, start, lengths, valid)
+
+
+def _encoded(header: bytes, schema: RecordSchema, columns: dict[str, Column]) -> Column:
+    def encode(*arrays: pa.Array) -> pa.Array:
+        return encode_batch(header, list(schema.fields), list(arrays))
+
+    values = [columns.get(f.name, F.lit(None)).cast(f.spark_type) for f in schema.fields]
+    return F.arrow_udf(encode, "binary")(*values)
 
 
 def encode_body(schema: RecordSchema, columns: dict[str, Column]) -> Column:
     """Avro body of a record, fields in schema order; missing fields are null."""
-    return F.concat(*[encode_value(f, columns.get(f.name, F.lit(None))) for f in schema.fields])
+    return _encoded(b"", schema, columns)
 
 
 def encode_framed(schema: RecordSchema, columns: dict[str, Column]) -> Column:
     """Framed record: magic byte, big-endian schema id, then the body."""
-    header = F.unhex(F.lit(f"{MAGIC_BYTE:02X}{schema.schema_id & 0xFFFFFFFF:08X}"))
-    return F.concat(header, encode_body(schema, columns))
+    return _encoded(bytes([MAGIC_BYTE]) + schema.schema_id.to_bytes(4, "big", signed=True), schema, columns)
 
 
 def record_schema_json(name: str, namespace: str, fields: list[Field]) -> str:

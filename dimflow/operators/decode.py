@@ -43,39 +43,42 @@ def _frame_reason(prefix: str) -> Column:
     )
 
 
-def classify_readings(messages: DataFrame, registry: Registry) -> DataFrame:
+def classify_readings(messages: DataFrame, registry: Registry, raw: bool = True) -> DataFrame:
     """Every readings message with its decoded fields and its ``reason``.
 
     ``reason`` is null for a usable fact.  Columns: topic, partition, offset,
     timestamp, key, value, schema_id, the latest readings fields, reason.
+    Without ``raw``, key and value are left out, and their bytes stay behind.
     """
     fields = registry.latest_fields(READINGS_SUBJECT)
     names = [f.name for f in fields]
-    src = messages.select("topic", "partition", "offset", "timestamp", "key", "value")
-    dec = decode_framed(src, "value", registry.versions(READINGS_SUBJECT), fields, prefix="__r")
+    kept = ["key", "value"] if raw else []
+    src = messages.select("topic", *POSITION, *kept[:1], "value", F.isnull("value").alias("__null"))
+    dec = decode_framed(src, "value", registry.versions(READINGS_SUBJECT), fields, prefix="__r", keep_value=raw)
     reason = (
-        F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
+        F.when(F.col("__null"), F.lit(NULL_VALUE))
         .otherwise(_frame_reason("__r"))
     )
     reason = F.coalesce(reason, F.when(F.col("join_key").isNull(), F.lit(NULL_JOIN_KEY)))
     return dec.select(
-        "topic", *POSITION, "key", "value",
+        "topic", *POSITION, *kept,
         F.when(F.col("__r_ok"), F.col("schema_id")).alias("schema_id"),
         *names, reason.alias("reason"),
     )
 
 
-def classify_device_changes(messages: DataFrame, registry: Registry) -> DataFrame:
+def classify_device_changes(messages: DataFrame, registry: Registry, raw: bool = True) -> DataFrame:
     """Every devices message with its decoded fields, tombstone flag and ``reason``.
 
     Columns: topic, partition, offset, timestamp, key (UTF-8 text, exact),
     key_bytes, value, tombstone, schema_id, the latest devices fields, reason.
+    Without ``raw``, value is left out.
     """
     fields = registry.latest_fields(DEVICES_SUBJECT)
     names = [f.name for f in fields]
-    src = messages.select("topic", "partition", "offset", "timestamp", "key", "value")
-    dec = decode_framed(src, "value", registry.versions(DEVICES_SUBJECT), fields, prefix="__d")
-    tombstone = F.col("value").isNull()
+    src = messages.select("topic", *POSITION, "key", "value", F.isnull("value").alias("__null"))
+    dec = decode_framed(src, "value", registry.versions(DEVICES_SUBJECT), fields, prefix="__d", keep_value=raw)
+    tombstone = F.col("__null")
     reason = (
         F.when(F.col("key").isNull(), F.lit(NULL_KEY))
         .when(tombstone, F.lit(None).cast("string"))
@@ -85,7 +88,7 @@ def classify_device_changes(messages: DataFrame, registry: Registry) -> DataFram
         "topic", *POSITION,
         F.col("key").cast("string").alias("key"),
         F.col("key").alias("key_bytes"),
-        "value",
+        *(["value"] if raw else []),
         tombstone.alias("tombstone"),
         F.when(~tombstone & F.col("__d_ok"), F.col("schema_id")).alias("schema_id"),
         *[F.when(~tombstone, F.col(n)).alias(n) for n in names],

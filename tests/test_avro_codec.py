@@ -1,4 +1,4 @@
-"""The expression codec against a plain-Python reader and writer of the same bytes."""
+"""The codec of framed records against a plain-Python reader and writer of the same bytes."""
 
 import math
 
@@ -7,7 +7,7 @@ import pytest
 
 import plain_avro as R
 from conftest import data_dir
-from dimflow.functions.avro_binary import encode_framed, parse_schema
+from dimflow.functions.avro_binary import decode_framed, encode_framed, parse_schema
 from dimflow.operators import decode as D
 from dimflow.sources.registry import load_registry
 
@@ -94,8 +94,6 @@ def test_encode_bytes_and_round_trip(spark):
     ).collect()
     for row, rec in zip(out, records):
         assert bytes(row.value) == R.encode(77, fields, rec)
-    from dimflow.functions.avro_binary import decode_framed
-
     back = decode_framed(
         spark.createDataFrame([(bytes(r.value),) for r in out], "value binary"), "value", [schema],
         list(schema.fields), prefix="__t",
@@ -112,8 +110,6 @@ def test_truncated_and_trailing_bytes_are_bad(spark):
     good = R.encode(77, fields, {"s": "hello", "d": 1.5, "t": "w"})
     # deliberately corrupted values, made up for the test
     cases = [good, good[:-1], good + b"\x00", good[:8], b"\x00\x00\x00\x00\x4d\x00\x0a\xff\xfe", b"\x01" + good[1:]]
-    from dimflow.functions.avro_binary import decode_framed
-
     rows = decode_framed(
         spark.createDataFrame([(c,) for c in cases], "value binary"), "value", [schema], list(schema.fields),
         prefix="__t",
@@ -122,20 +118,20 @@ def test_truncated_and_trailing_bytes_are_bad(spark):
     assert rows[-1]["schema_id"] is None
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_batch_reader_agrees_with_record_reader(folder_name):
-    from dimflow.functions.avro_binary import compile_layouts, decode_value, decode_values
-
-    folder = data_dir(folder_name)
-    sv = pq.read_table(f"{folder}/schema_versions.parquet").to_pandas()
-    for subject, table in [("readings-value", "reading_messages"), ("devices-value", "device_changes")]:
-        versions = [parse_schema(r.subject, r.version, r.id, r.schema) for r in sv.itertuples() if r.subject == subject]
-        names = [f.name for f in max(versions, key=lambda v: v.version).fields]
-        layouts = {v.schema_id: [(f.name, f.type, f.value_branch, f.null_branch) for f in v.fields] for v in versions}
-        values = pq.read_table(f"{folder}/{table}.parquet").column("value").to_pylist()
-        ids, known, ok, rows = decode_values(values, compile_layouts(versions, names), len(names))
-        for v, i, k, o, row in zip(values, ids, known, ok, rows):
-            sid, k2, o2, rec = decode_value(v, layouts)
-            assert (sid, k2, o2) == (i, k, o)
-            if rec is not None:
-                assert all(_same(a, rec.get(n)) for a, n in zip(row, names))
+def test_numbers_at_and_beyond_their_limits(spark):
+    text = '{"type":"record","name":"r","fields":[{"name":"i","type":"int"},{"name":"l","type":["null","long"]},{"name":"b","type":"boolean"}]}'
+    schema = parse_schema("x-value", 1, -5, text)
+    rows = [(2**31 - 1, -(2**63), True), (-(2**31), 2**63 - 1, False), (0, None, True), (None, 1, True)]
+    df = spark.createDataFrame(rows, "i int, l long, b boolean")
+    values = [r.value for r in df.select(encode_framed(schema, {c: df[c] for c in df.columns}).alias("value")).collect()]
+    assert values[3] is None  # i can't be null
+    frame = bytes(values[0][:5])
+    # made-up bodies: a long of more than 64 bits, an int of more than 32, an endless varint, a bad boolean, no such branch
+    values += [frame + x for x in (b"\0\2" + b"\xff" * 9 + b"\2\1", b"\x80\x80\x80\x80\x20\0\1", b"\xff" * 12, b"\0\0\2", b"\0\4\0")]
+    back = decode_framed(
+        spark.createDataFrame([(v,) for v in values], "value binary").coalesce(1), "value", [schema],
+        list(schema.fields), keep_value=False,
+    ).collect()
+    assert [(r.i, r.l, r.b) for r in back[:3]] == rows[:3]
+    assert [r["__avro_ok"] for r in back] == [True] * 3 + [False] * 6
+    assert all(r.i is None and r.l is None and r.b is None for r in back[3:])
