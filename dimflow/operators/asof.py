@@ -13,7 +13,7 @@ Plan, without any window over the facts (a hot device would be one task):
    the key's next timestamp, using the bucketed ordering helper.
 3. Spread each interval over the UTC days it covers and equi-join the facts
    on (key, day) with the range test.  Intervals of a key are disjoint, so a
-   fact meets at most one; the join is a normal shuffle (or broadcast) join
+   fact meets at most one; the join is a sort-merge join
    whose hot partitions adaptive execution can split.
 
 The key's first interval also reaches back before its first message, and
@@ -26,7 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.operators.ordering import sequence_by_key, time_bucket
+from dimflow import session
+from dimflow.operators.ordering import sequence_by_key
 
 DAY = "day"
 
@@ -40,13 +41,12 @@ def dimension_intervals(changes: DataFrame, fields: list[str]) -> DataFrame:
     """
     payload = F.struct("tombstone", *fields)
     pos = F.struct("partition", "offset")
-    # one shuffle by (key, day) serves the per-timestamp collapse, the
-    # in-day window and the per-day summary of the ordering helper
-    bucketed = changes.withColumn("__bucket", time_bucket(F.col("timestamp"), DAY)).repartition("key", "__bucket")
-    per_ts = bucketed.groupBy("key", "__bucket", "timestamp").agg(
+    per_ts = changes.groupBy("key", "timestamp").agg(
         F.max_by(payload, pos).alias("dim"),
         F.min_by(payload, pos).alias("first_dim"),
     )
+    # the ordering helper reads its input twice, and the changelog is to be decoded once
+    per_ts = session.materialize(per_ts, "device_versions")
     seq = sequence_by_key(per_ts, ["key"], ["timestamp"], "timestamp", lead_cols=("timestamp",), unit=DAY)
     return seq.select(
         "key",
@@ -101,7 +101,7 @@ def match_versions(
     spread = spread.select(
         F.col("key").alias("__k"), F.col("day").alias("__day"),
         "valid_from", "valid_to", "is_first", "dim", "first_dim",
-    )
+    ).hint("merge")  # the planner's size estimate leaves out the spreading, so it must not choose a broadcast
     f = facts.withColumn("__day", F.date_trunc(DAY, "timestamp"))
     ts = F.col("timestamp")
     cond = (

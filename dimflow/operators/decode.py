@@ -117,11 +117,18 @@ def decoded_device_changes(classified: DataFrame, registry: Registry) -> DataFra
     )
 
 
-def quarantine(classified_readings: DataFrame, classified_devices: DataFrame) -> DataFrame:
-    """Unusable messages of both topics with their reason and their bytes."""
-    cols = ["topic", *POSITION, "reason", "key", "value"]
-    r = classified_readings.where(F.col("reason").isNotNull()).select(*cols)
-    d = classified_devices.where(F.col("reason").isNotNull()).select(
+def rejected_readings(classified: DataFrame) -> DataFrame:
+    """Unusable readings messages with their reason and their bytes."""
+    return classified.where(F.col("reason").isNotNull()).select("topic", *POSITION, "reason", "key", "value")
+
+
+def rejected_device_changes(classified: DataFrame) -> DataFrame:
+    """Unusable devices messages with their reason and their bytes."""
+    return classified.where(F.col("reason").isNotNull()).select(
         "topic", *POSITION, "reason", F.col("key_bytes").alias("key"), "value"
     )
-    return r.unionByName(d)
+
+
+def quarantine(classified_readings: DataFrame, classified_devices: DataFrame) -> DataFrame:
+    """Unusable messages of both topics with their reason and their bytes."""
+    return rejected_readings(classified_readings).unionByName(rejected_device_changes(classified_devices))

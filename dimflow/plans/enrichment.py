@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimflow import session
 from dimflow.functions.keys import parse_reading_time
 from dimflow.operators.asof import emitted, live_dimension, match_versions
 from dimflow.operators.merge import MergeFn, default_merge, merged_fields
@@ -31,31 +32,36 @@ DEFAULT_START = dt.datetime(2026, 2, 9, tzinfo=dt.timezone.utc)
 
 def matched_facts(t: Topics, start: Column | None = None) -> DataFrame:
     """Every fact (arrived at or after ``start``) with the version it meets."""
-    facts = t.facts()
-    if start is not None:
-        facts = facts.where(F.col("timestamp") >= start)
-    return match_versions(facts, t.changes(), t.dim_fields, bounds=t.raw_readings, key_col=JOIN_KEY)
+    return match_versions(t.facts(start), t.changes(), t.dim_fields, bounds=t.raw_readings, key_col=JOIN_KEY)
 
 
 def enrich(t: Topics, mode: str, merge: MergeFn | None = None, start: Column | None = None) -> DataFrame:
     """Enriched rows of one join mode, merged by ``merge`` (the standard merge by default)."""
-    reg = t.registry
+    return merge_matched(t, matched_facts(t, start), mode, merge)
+
+
+def merge_matched(t: Topics, matched: DataFrame, mode: str, merge: MergeFn | None = None) -> DataFrame:
+    """What a join mode emits of facts that have been matched with device versions."""
     if merge is None:
         merge = default_merge(
-            reg.latest_fields(READINGS_SUBJECT), reg.latest_fields(DEVICES_SUBJECT), JOIN_KEY
+            t.registry.latest_fields(READINGS_SUBJECT), t.registry.latest_fields(DEVICES_SUBJECT), JOIN_KEY
         )
-    rows = emitted(matched_facts(t, start), mode)
+    rows = emitted(matched, mode)
     return rows.select(*merge(F.struct(*t.fact_fields), live_dimension(rows, mode)))
 
 
 def enrich_left_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream-table left join, replayed over the recorded topics."""
-    return enrich(load_topics(spark, folder), "left")
+    """Stream-table left join, replayed over the recorded topics; unusable messages are written to a quarantine."""
+    t = load_topics(spark, folder)
+    t.save_quarantine("enrich_left")
+    return enrich(t, "left")
 
 
 def enrich_buffered_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Buffered join, replayed over the recorded topics."""
-    return enrich(load_topics(spark, folder), "buffered")
+    """Buffered join, replayed over the recorded topics; unusable messages are written to a quarantine."""
+    t = load_topics(spark, folder)
+    t.save_quarantine("enrich_buffered")
+    return enrich(t, "buffered")
 
 
 def enrich_left_from_time(spark: SparkSession, folder: str, start: dt.datetime = DEFAULT_START) -> DataFrame:
@@ -167,12 +173,12 @@ def pending_backlog_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = load_topics(spark, folder)
     f = t.facts().join(_first_dimension(t), JOIN_KEY, "left")
-    arrivals = f.groupBy(_hour("timestamp").alias("hour_start")).agg(F.count(F.lit(1)).alias("plus"))
-    releases = (
-        f.where(F.col("first_dimension_at").isNotNull())
-        .groupBy(F.greatest(_hour("first_dimension_at"), _hour("timestamp")).alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("minus"))
-    )
+    arrived, described = _hour("timestamp"), _hour("first_dimension_at")
+    released = F.when(described.isNotNull(), F.greatest(described, arrived))
+    moves = f.groupBy(arrived.alias("arrived"), released.alias("released")).agg(F.count(F.lit(1)).alias("facts"))
+    moves = session.materialize(moves, "hourly_moves")
+    arrivals = moves.groupBy(F.col("arrived").alias("hour_start")).agg(F.sum("facts").alias("plus"))
+    releases = moves.where("released IS NOT NULL").groupBy(F.col("released").alias("hour_start")).agg(F.sum("facts").alias("minus"))
     span = t.raw_readings.select("timestamp").unionByName(t.raw_devices.select("timestamp")).agg(
         F.min(_hour("timestamp")).alias("lo"), F.max(_hour("timestamp")).alias("hi")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dimflow import session
 from dimflow.functions.avro_binary import encode_framed
 from dimflow.functions.keys import format_epoch_seconds, prefix_key
-from dimflow.plans.enrichment import enrich
+from dimflow.plans.enrichment import matched_facts, merge_matched
 from dimflow.plans.topics import classify
 from dimflow.sources import dump_text, tables
 from dimflow.sources.registry import DEVICES_SUBJECT, READINGS_SUBJECT, Registry, load_registry
@@ -31,7 +31,11 @@ JOINED_COLUMNS = ["join_key", "_id", "ip", "m_label", "m_max", "m_val", "m_time"
 class Prepared:
     facts: DataFrame
     dimension: DataFrame
-    joined: DataFrame
+
+    @property
+    def joined(self) -> DataFrame:
+        """The canonical result: facts with their key's dimension row."""
+        return self.facts.join(self.dimension, "join_key", "inner").select(*JOINED_COLUMNS)
 
 
 def split_dump(dump: DataFrame) -> Prepared:
@@ -52,8 +56,19 @@ def split_dump(dump: DataFrame) -> Prepared:
         .agg(F.min(F.struct("d_desc", "optx_hostname", "device")).alias("d"))
         .select("join_key", "d.d_desc", "d.optx_hostname", "d.device")
     )
-    joined = facts.join(dimension, "join_key", "inner").select(*JOINED_COLUMNS)
-    return Prepared(facts, dimension, joined)
+    return Prepared(facts, dimension)
+
+
+def write_tables(spark: SparkSession, p: Prepared, out_dir: str) -> Prepared:
+    """Write facts and dimension as Avro, and read both back, so that later steps need not prepare them again."""
+    p.facts.write.mode("errorifexists").format(AVRO).save(f"{out_dir}/facts")
+    (
+        p.dimension.repartitionByRange(MAX_DIMENSION_FILES, F.col("device").asc_nulls_first())
+        .sortWithinPartitions(F.col("device").asc_nulls_first())
+        .write.mode("errorifexists").format(AVRO).save(f"{out_dir}/dimension")
+    )
+    facts, dimension = (spark.read.format(AVRO).load(f"{out_dir}/{name}") for name in ("facts", "dimension"))
+    return Prepared(facts, dimension)
 
 
 def write_prepared(spark: SparkSession, p: Prepared, out_dir: str) -> DataFrame:
@@ -63,13 +78,7 @@ def write_prepared(spark: SparkSession, p: Prepared, out_dir: str) -> DataFrame:
     and JSON copies: files that are read back come in no certain order.
     Returns the join as written.
     """
-    p.facts.write.mode("errorifexists").format(AVRO).save(f"{out_dir}/facts")
-    (
-        p.dimension.orderBy(F.col("device").asc_nulls_first())
-        .coalesce(MAX_DIMENSION_FILES)
-        .write.mode("errorifexists").format(AVRO).save(f"{out_dir}/dimension")
-    )
-    p.joined.write.mode("errorifexists").parquet(f"{out_dir}/canonical")
+    write_tables(spark, p, out_dir).joined.write.mode("errorifexists").parquet(f"{out_dir}/canonical")
     canonical = spark.read.parquet(f"{out_dir}/canonical")
     in_order = canonical.orderBy(F.col("_id").asc_nulls_first())
     in_order.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/canonical_csv")
@@ -88,6 +97,7 @@ def prepare_dump_text(spark: SparkSession, folder: str) -> DataFrame:
     """Parse raw dump files, quarantine bad lines, then prepare as for the wide dump."""
     session.prepare(spark)
     parsed = dump_text.parse_lines(tables.read_spread(spark, folder, tables.DUMP_LINES))
+    parsed = session.materialize(parsed, "parsed_lines")
     out_dir = session.new_run_dir(spark, "prepare_dump_text")
     dump_text.bad_lines(parsed).write.mode("errorifexists").parquet(f"{out_dir}/bad_lines")
     p = split_dump(dump_text.good_rows(parsed))
@@ -142,8 +152,8 @@ def publish_tables(spark: SparkSession, folder: str, partitions: int = 8) -> Dat
     session.prepare(spark)
     registry = load_registry(tables.read_table(spark, folder, tables.SCHEMA_VERSIONS))
     p = split_dump(tables.read_spread(spark, folder, tables.METRIC_DUMP))
-    dims, facts = publish_messages(p, registry)
     out_dir = session.new_run_dir(spark, "publish")
+    dims, facts = publish_messages(write_tables(spark, p, f"{out_dir}/prepared"), registry)
     as_topic(dims, partitions, dt.datetime.now(dt.timezone.utc)).write.mode("errorifexists").parquet(f"{out_dir}/devices")
     as_topic(facts, partitions, dt.datetime.now(dt.timezone.utc)).write.mode("errorifexists").parquet(f"{out_dir}/readings")
     d = spark.read.parquet(f"{out_dir}/devices")
@@ -158,18 +168,20 @@ def reconcile_enriched_to_canonical(spark: SparkSession, folder: str, partitions
     session.prepare(spark)
     registry = load_registry(tables.read_table(spark, folder, tables.SCHEMA_VERSIONS))
     p = split_dump(tables.read_spread(spark, folder, tables.METRIC_DUMP))
+    out_dir = session.new_run_dir(spark, "reconcile")
+    p = write_tables(spark, p, f"{out_dir}/prepared")
     dims, facts = publish_messages(p, registry)
     start = dt.datetime.now(dt.timezone.utc)
-    out_dir = session.new_run_dir(spark, "reconcile")
     as_topic(dims, partitions, start).write.mode("errorifexists").parquet(f"{out_dir}/devices")
     as_topic(facts, partitions, start + dt.timedelta(seconds=1)).write.mode("errorifexists").parquet(f"{out_dir}/readings")
     t = classify(
         registry, spark.read.parquet(f"{out_dir}/readings"), spark.read.parquet(f"{out_dir}/devices")
     )
-    canonical = p.joined.select(*JOINED_COLUMNS)
+    canonical = session.materialize(p.joined, "canonical")
+    matched = session.materialize(matched_facts(t), "matched_facts")
     results = []
     for mode in ("left", "buffered"):
-        enriched = enrich(t, mode).select(*JOINED_COLUMNS)
+        enriched = merge_matched(t, matched, mode).select(*JOINED_COLUMNS)
         results.append(multiset_difference(canonical, enriched).select(F.lit(mode).alias("mode"), "*"))
     return results[0].unionByName(results[1])
 
