@@ -88,7 +88,7 @@ def test_waiting_and_release(spark):
             expected[(p, o)] = (first_dim[k] - _utc(ts)) // dt.timedelta(milliseconds=1)
     assert waits == expected
     backlog = {_naive(r.hour_start): r.waiting for r in enrichment.pending_backlog_hourly(spark, folder).collect()}
-    for hour, waiting in list(backlog.items())[::7]:
+    for hour, waiting in backlog.items():
         end = hour + dt.timedelta(hours=1)
         n = sum(
             1 for ts, _, p, o, rec in facts

@@ -152,10 +152,10 @@ def test_published_messages_decode_to_the_prepared_tables(spark):
     devices = [m for m in msgs if m.topic == "devices"]
     assert len(facts) == len(dump)
     assert len(devices) == dump["_id"].dropna().str[:23].nunique()
-    for m in devices[:200]:
+    for m in devices:
         reason, sid, rec = R.decode(bytes(m.value), ds)
         assert reason is None and sid == 201 and rec["join_key"] == bytes(m.key).decode("utf-8")
-    for m in facts[:500]:
+    for m in facts:
         reason, sid, rec = R.decode(bytes(m.value), rs)
         assert reason is None and sid == 101 and m.key is None
 
