@@ -140,10 +140,14 @@ def merge_bytes(tables: dict, piece: bytes) -> list[int]:
 
 
 def encode_piece(tables: dict, split, text: str) -> bytes:
-    """The ids of ``text`` as packed 32-bit integers."""
+    """The ids of ``text`` as packed 32-bit integers.
+
+    Pre-tokens that start with a blank are remembered without it.  White space
+    is remembered as it is: without its blank it would pass for a line break.
+    """
     seen, out = tables["seen"], []
     for found in split(text):
-        word = found[1:] if found[0] == " " else ""
+        word = "" if found[0] != " " else found if found.isspace() else found[1:]
         ids = seen.get(word) if word else None
         if ids is None:
             piece = found.encode()
@@ -166,14 +170,14 @@ def encode_text(tables: dict, split, text: str) -> bytes:
     is one of its own.  So a text may be cut before each of them unless three
     or more white-space characters meet, or two at its end.
     """
+    seen = tables["seen"]
+    if len(seen) > REMEMBERED:
+        tables["older"], tables["seen"] = seen, (seen := {})
     if _LONG_RUN.search(text):
         return encode_piece(tables, split, text)
     first, *words = text.replace("\n", " \n").split(" ")
-    seen = tables["seen"]
     found = list(map(seen.get, words))
     if None in found:
-        if len(seen) > REMEMBERED:
-            tables["older"], tables["seen"] = seen, (seen := {})
         older = tables["older"]
         for at, ids in enumerate(found):
             if ids is None:

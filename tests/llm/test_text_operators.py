@@ -92,6 +92,26 @@ def test_bpe_gives_the_same_ids_as_a_plain_merge(spark):
     assert all(bytes(r.back).decode() == (r.text or "") for r in rows.collect())
 
 
+def test_bpe_keeps_blanks_before_line_breaks_in_any_order_of_texts(monkeypatch):
+    ranks = {bytes([b]): b for b in range(256)} | {b" \n": 256, b"\n\n": 257}
+    split = byte_bpe.regex.compile(byte_bpe.SPLIT_PATTERN).findall
+    texts = ["a\n\nb", "a \n\nb", "a\n", "a \n", "a\n b", "a  \n\n\n b", "a \t\n b\tc"]
+
+    def plain(text):
+        tables = byte_bpe.build_tables(ranks)
+        return [i for piece in split(text) for i in byte_bpe.merge_bytes(tables, piece.encode())]
+
+    for order in (texts, texts[::-1]):
+        tables = byte_bpe.build_tables(ranks)
+        for text in order * 2:
+            assert np.frombuffer(byte_bpe.encode_text(tables, split, text), np.int32).tolist() == plain(text)
+
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 10)
+    for at in range(100):
+        byte_bpe.encode_text(tables, split, f"a   w{at} x{at}")
+    assert len(tables["seen"]) < 20
+
+
 def test_licences_need_their_sentences_in_order(spark):
     mit = "\n".join(licences.SENTENCES[s] for s in ("mit-grant", "mit-condition", "as-is"))
     broken = "\n".join(licences.SENTENCES[s] for s in ("mit-condition", "mit-grant", "as-is"))
