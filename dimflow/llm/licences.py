@@ -6,10 +6,11 @@ licences consist of.  What remains of a text is a short sequence of sentence
 identifiers; a licence is found where its rule, an ordered list of
 identifiers, occurs in that sequence without another known sentence between.
 
-A text is read twice: with line breaks as blanks, for licences whose lines are
-wrapped, and with line breaks as ends of sentences, for notices under lines
-that have no full stop.  Texts without any of the words that every rule has at
-least one of are not cut at all.
+A text is read three times: with line breaks as blanks, for licences whose
+lines are wrapped; with empty lines as ends of sentences too, for wrapped
+licences under a title or copyright line without a full stop; and with all line
+breaks as ends of sentences, for notices right under such lines.  Texts without
+any of the words that every rule has at least one of are not cut at all.
 
 Everything is a column expression: no shuffle, no Python.  Null and empty
 texts have no licence.
@@ -18,6 +19,7 @@ texts have no licence.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +103,8 @@ RULES = [
 MARKERS = ["licen", "permi", "warrant", "rights reserved", "redistribut"]
 
 _SENTENCE_END = r"(?<=[.:;!?])\s+"
+#: A line without letters and digits is empty, so that one in a comment may have the comment's marks.
+_EMPTY_LINE = r"\n[^\p{L}\p{N}\n]*\n"
 
 
 def normalised(sentence: str) -> str:
@@ -127,12 +131,13 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``licences``, the names found, and ``licence_sentences``, the identifiers behind them."""
     text = F.col(f"`{text_col}`")
     marked = text.rlike("(?i)" + "|".join(MARKERS))
-    wrapped, by_line = sentence_ids(text, _SENTENCE_END), sentence_ids(text, rf"{_SENTENCE_END}|\n")
+    ends = [_SENTENCE_END, f"{_SENTENCE_END}|{_EMPTY_LINE}", rf"{_SENTENCE_END}|\n"]
+    readings = [sentence_ids(text, end) for end in ends]
     none = F.array().cast("array<string>")
-    names = F.array_union(licences_of(wrapped), licences_of(by_line))
+    names = reduce(F.array_union, map(licences_of, readings))
     return docs.withColumns(
         {
             "licences": F.when(marked, names).otherwise(none),
-            "licence_sentences": F.when(marked, F.array_union(wrapped, by_line)).otherwise(none),
+            "licence_sentences": F.when(marked, reduce(F.array_union, readings)).otherwise(none),
         }
     )

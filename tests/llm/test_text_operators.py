@@ -1,6 +1,7 @@
 """The text operators against plain versions, on small rows that the tests make up."""
 
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -120,6 +121,26 @@ def test_licences_need_their_sentences_in_order(spark):
     assert [r.licences for r in rows] == [["MIT"], [], ["MIT"], [], [], []]
 
 
+def test_wrapped_licences_are_found_under_their_copyright_line(spark):
+    """The usual files: wrapped lines, and an empty line under a made-up copyright line without a full stop."""
+    names = {
+        "MIT": ["mit-grant", "mit-condition", "as-is"],
+        "ISC": ["isc-grant"],
+        "GPL-3.0-or-later": ["gpl-free gpl-grant", "gpl-warranty"],
+        "BSD": ["bsd-grant", "bsd-source", "bsd-binary"],
+        "Apache-2.0": ["apache-grant apache-condition"],
+    }
+    texts = []
+    for said in names.values():
+        parts = ["Copyright (c) 2020 Some Holder"]
+        parts += [textwrap.fill(" ".join(licences.SENTENCES[s] for s in part.split()), 70) for part in said]
+        text = "\n\n".join(parts)
+        doubled = "\n\n".join(["First words.", *"\n".join(parts[1:]).split("\n")])
+        texts += [text, textwrap.indent(text, " * ", lambda line: True), text.replace("\n", "\r\n"), doubled]
+    rows = licences.scan_licences(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.licences for r in rows] == [[name] for name in names for _ in range(4)]
+
+
 def test_shortage_goes_to_siblings_first(spark):
     rows = [(at, top, leaf, 10) for at, (top, leaf) in enumerate([("a", "small")] * 5 + [("a", "big")] * 95 + [("b", None)] * 100)]
     docs = spark.createDataFrame(rows, "doc_id long, top string, leaf string, size long")
