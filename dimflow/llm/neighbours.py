@@ -2,11 +2,12 @@
 
 Building (NN-descent, Dong et al., 2011):
 
-1. A bounded sample of vectors serves as centres.  Each vector joins the blocks
-   of its nearest centres and gets its best neighbours within them: the start.
+1. A sample of vectors serves as centres, the more the larger the table, so that
+   blocks stay small.  Each vector joins the blocks of its nearest centres and
+   gets its best neighbours within them: the start.
 2. Neighbours of a common neighbour are likely neighbours.  Round by round,
    each vector's neighbours, in both directions, are joined at it and compared
-   with one another, and each keeps the best it has met.
+   with one another, and each keeps the best it has met, until few change.
 
 Searching is greedy: from the neighbours of its own node in the graph, and the
 longest vectors, a query goes on to the neighbours of the best nodes found so far, for some hops.  What
@@ -15,7 +16,8 @@ it returns is scored on the original vectors in double precision.
 Vectors are scaled to length one by an extra component, so that the largest
 inner product and the nearest point are the same.  Equal vectors are one node;
 a result lists their ids in order.  Blocks and neighbourhoods over ``BLOCK``
-members are split at random, so no task holds more; every vector is a node.
+members are split at random, each in its own way, so no task holds more and
+vectors kept apart in one can meet in another; every vector is a node.
 
 Vectors that are null, zero, of another length than most, or with null, NaN or
 infinite components take no part.  Rows with a null id are left out; ids are
@@ -34,10 +36,13 @@ from pyspark.sql import functions as F
 from dimflow.functions.shipping import ship_by_value
 from dimflow.llm.runtime import arrow_function, materialize
 
+#: The least number of centres.
 CENTRES = 128
 BLOCKS_PER_VECTOR = 8
 NEIGHBOURS = 40
-ROUNDS = 2
+#: Rounds go on, from the least number to the most, while a greater share of the neighbours than ``SETTLED`` is new.
+ROUNDS = (2, 8)
+SETTLED = 0.05
 BLOCK = 4_000
 ROWS_PER_TASK = 8_000
 #: Nodes that a query goes on from in each hop.
@@ -68,7 +73,8 @@ def _point(vector: Column, longest: float) -> Column:
 def _nearest_centres(point: Column, centres: np.ndarray) -> Column:
     @F.arrow_udf("array<int>")
     def of(points: pa.Array) -> pa.Array:
-        order = np.argsort(-(_matrix(points, "f2").astype("f4") @ centres.T), axis=1)[:, :BLOCKS_PER_VECTOR]
+        far, count = -(_matrix(points, "f2").astype("f4") @ centres.T), min(BLOCKS_PER_VECTOR, len(centres))
+        order = np.argpartition(far, count - 1, axis=1)[:, :count]
         return pa.array(list(order.astype(np.int32)), pa.list_(pa.int32()))
 
     return of(point)
@@ -113,7 +119,7 @@ def _best_within(most: int):
 def _compared(members: DataFrame, most: int) -> DataFrame:
     """``members(group, id, point)`` → ``(id, near)`` from within each group; large groups are split at random."""
     parts = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
-    rows = members.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).drop("parts")
+    rows = members.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("group", "id"), "parts")).drop("parts")
     tasks = members.count() // ROWS_PER_TASK + 1
     rows = rows.withColumn("task", F.pmod(F.xxhash64("group", "part"), F.lit(tasks)))
     return rows.groupBy("task").applyInArrow(_best_within(most), f"id long, near {_NEAR}")
@@ -143,15 +149,27 @@ def _both_ways(graph: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("id").alias("group"), F.col("group").alias("id"))).distinct()
 
 
+def _share_new(before: DataFrame, graph: DataFrame) -> float:
+    """The share of neighbours in ``graph`` that were not there before."""
+    both = graph.join(before.select("id", F.col("near.id").alias("old")), "id", "left")
+    new = F.size(F.array_except("near.id", F.coalesce("old", F.array().cast("array<long>"))))
+    return both.agg(F.sum(new) / F.sum(F.size("near"))).first()[0] or 0.0
+
+
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """``nodes(id, point)`` → ``(id, near)``: each node's nearest others found, nearest first."""
-    some = nodes.orderBy(F.xxhash64("id"), "id").limit(CENTRES).collect()
+    count = nodes.count()
+    # Blocks hold half of what they may on average, as some are larger than others.
+    wanted = max(CENTRES, 2 * BLOCKS_PER_VECTOR * count // BLOCK)
+    some = nodes.where(F.pmod(F.xxhash64("id"), F.lit(max(1, count // wanted))) == 0).collect()
     centres = np.array([np.frombuffer(row["point"], "f2") for row in some], "f4")
     blocks = nodes.withColumn("group", F.explode(_nearest_centres(F.col("point"), centres)))
     graph = materialize(_merged(_compared(materialize(blocks, "blocks"), NEIGHBOURS)), "graph")
-    for _ in range(ROUNDS):
+    for done in range(1, ROUNDS[1] + 1):
         meeting = materialize(_both_ways(graph), "links").join(nodes, "id")
-        graph = materialize(_merged(graph.unionByName(_compared(meeting, NEIGHBOURS // 4))), "graph")
+        before, graph = graph, materialize(_merged(graph.unionByName(_compared(meeting, NEIGHBOURS // 4))), "graph")
+        if done >= ROUNDS[0] and _share_new(before, graph) <= SETTLED:
+            break
     return graph
 
 

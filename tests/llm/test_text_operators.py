@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dimflow.llm import byte_bpe, licences, part_enum, sharding
+from dimflow.llm import byte_bpe, licences, neighbours, part_enum, sharding
 from dimflow.llm.jaccard_join import similar_texts
 from dimflow.llm.line_dedup import dedup_lines
 from dimflow.llm.mixing import count_words, mix_sources
@@ -177,6 +177,16 @@ def test_nearest_vectors_reach_the_recall_of_brute_force(spark):
     assert nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_kept_apart_in_one_large_block_meet_in_another(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 20)
+    rows = [(group, at, np.full(4, at / 40, "f2").tobytes()) for group in range(20) for at in range(40)]
+    members = spark.createDataFrame(rows, "group long, id long, point binary")
+    met = {at: set() for at in range(40)}
+    for row in neighbours._compared(members, 40).collect():
+        met[row.id].update(near.id for near in row.near)
+    assert all(others == set(range(40)) - {at} for at, others in met.items())
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: label 1 has an invented insult or, for quality, no symbols."""
