@@ -9,8 +9,9 @@
 4. In groups that are still apart, each text is compared with the one nearest to
    it by sketch among those it is not linked with.  This connects nearly all
    that belong together, by few pairs.
-5. Then all members of each group that are still apart are compared, in blocks,
-   so no task holds a large group and no pair is left out.
+5. Then, in each group that is still apart, the members outside its largest
+   linked part are compared with all others, in blocks, so no task holds a large
+   group and no pair is left out.
 
 Pairs are first compared by small sketches, which never rule out a similar
 pair, and then exactly, by their whole sets.  Groups are the connected
@@ -106,58 +107,70 @@ def candidate_groups(texts: DataFrame, common: np.ndarray) -> DataFrame:
 
 
 def _candidates(pivots: int, nearest: bool):
-    """Pairs of each block pair whose sizes and sketches allow them to be similar.
+    """Pairs of members that ask and members that answer, in each cell, whose sizes and sketches allow them to be similar.
 
-    With ``pivots``, only so many members of the first block are compared with the others.
-    With ``nearest``, each member outside the block pair's most frequent label gives one pair at most.
+    With ``pivots``, only so many members of a cell ask.  With ``nearest``, each that asks gives one pair at most.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches)).sort_by([("group", "ascending"), ("low", "ascending"), ("high", "ascending"), ("id", "ascending")])
-        group, low, high, block, ids, n, label = (rows[c].to_numpy() for c in ("group", "low", "high", "block", "id", "n", "label"))
+        rows = pa.Table.from_batches(list(batches)).sort_by([(c, "ascending") for c in ("group", "asking", "block", "id")])
+        key = np.stack([rows[c].to_numpy() for c in ("group", "asking", "block")])
+        ids, n, label, asks, answers, outside = (rows[c].to_numpy() for c in ("id", "n", "label", "asks", "answers", "outside"))
         sketches = [np.frombuffer(x.as_py(), np.uint8) for x in rows["sketch"]]
-        key = np.stack([group, low, high])
         starts = np.concatenate([[0], np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1, [len(ids)]])
         found = [np.zeros((2, 0), np.int64)]
         for start, end in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-            size, part, own = n[start:end], label[start:end], block[start:end]
+            size, part, own = n[start:end], label[start:end], ids[start:end]
             if (part == part[0]).all() or len(size) == 2 and 100 * size.min() < 75 * size.max():
                 continue
-            bits, same = part_enum.fold(sketches[start:end]), low[start] == high[start]
-            left = np.flatnonzero(own == low[start])
-            if nearest:
-                labels, counts = np.unique(part, return_counts=True)
-                left = np.flatnonzero(part != labels[counts.argmax()])
+            bits = part_enum.fold(sketches[start:end])
+            left, others = np.flatnonzero(asks[start:end]), np.flatnonzero(answers[start:end])
             for at in (left[:pivots] if pivots else left).tolist():
-                right = np.flatnonzero((own != own[at]) | same if nearest else own == high[start])
-                if same and not pivots and not nearest:
-                    right = right[right > at]
+                right = others
+                if not pivots and not nearest:  # two that both ask meet twice
+                    right = right[~outside[start:end][right] | (own[right] > own[at])]
                 right = right[(part[right] != part[at]) & (100 * np.minimum(size[right], size[at]) >= 75 * np.maximum(size[right], size[at]))]
                 apart = np.bitwise_count(bits[right] ^ bits[at]).sum(axis=1, dtype=np.int64)
                 allowed = 7 * apart <= size[right] + size[at]
                 right = right[allowed]
                 if nearest and len(right):
                     right = right[[apart[allowed].argmin()]]
-                pair = np.stack([np.full(len(right), ids[start + at]), ids[start + right]])
-                found.append(np.sort(pair, axis=0))
+                found.append(np.sort(np.stack([np.full(len(right), own[at]), own[right]]), axis=0))
         one, other = np.unique(np.concatenate(found, axis=1), axis=1)
         yield pa.record_batch([pa.array(one), pa.array(other)], names=["a", "b"])
 
     return pairs
 
 
-def candidate_pairs(members: DataFrame, pivots: int = 0, nearest: bool = False) -> DataFrame:
-    """``members(group, members, id, n, sketch, label)`` → pairs ``(a, b)`` of different labels to be compared."""
+def cells(members: DataFrame, pivots: int = 0) -> DataFrame:
+    """``members`` dealt to cells ``(group, asking, block)`` of about two blocks at most.
+
+    With ``pivots``, the first block of a group asks all.  Else those outside the
+    group's largest linked part ask all; within that part there is nothing to find.
+    """
+    yes, no, first = F.lit(True), F.lit(False), F.lit(0).cast("long")
     blocks = F.ceil(F.col("members") / BLOCK)
-    rows = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    others = F.sequence(F.lit(0).cast("long"), blocks - 1)
-    rows = rows.withColumn("other", F.explode(others)).withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    )
+    rows = members.withColumn("own", F.pmod(F.xxhash64("id"), blocks))
+    every = F.sequence(first, blocks - 1)
     if pivots:
-        rows = rows.where("low = 0")
-    tasks = members.count() // ROWS_PER_TASK + 1
-    rows = rows.withColumn("task", F.pmod(F.xxhash64("group", "low", "high"), F.lit(tasks))).drop("other", "members")
+        rows = rows.withColumns({"asking": first, "asks": F.col("own") == 0, "outside": no})
+        rows = rows.withColumn("block", F.explode(F.when(F.col("asks"), every).otherwise(F.array("own"))))
+        return rows.withColumn("answers", F.col("own") == F.col("block")).drop("own", "members")
+    parts = F.ceil(F.col("n_outside") / BLOCK)
+    asking = rows.where("outside").withColumns({"asking": F.pmod(F.xxhash64("id"), parts), "asks": yes, "answers": no})
+    answering = rows.withColumns({"asking": F.explode(F.sequence(first, parts - 1)), "asks": no, "answers": yes})
+    both = asking.withColumn("block", F.explode(every)).unionByName(answering.withColumn("block", F.col("own")))
+    return both.drop("own", "members", "n_outside")
+
+
+def candidate_pairs(members: DataFrame, pivots: int = 0, nearest: bool = False) -> DataFrame:
+    """``members(group, members, id, n, sketch, label)`` → pairs ``(a, b)`` of different labels to be compared.
+
+    Without ``pivots``, ``members`` also has ``outside`` and ``n_outside`` as from ``still_apart``.
+    """
+    rows = cells(members, pivots)
+    tasks = rows.count() // ROWS_PER_TASK + 1
+    rows = rows.withColumn("task", F.pmod(F.xxhash64("group", "asking", "block"), F.lit(tasks)))
     return rows.groupBy("task").applyInArrow(_candidates(pivots, nearest), "a long, b long").distinct()
 
 
@@ -190,11 +203,17 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def still_apart(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
-    """``members`` of the groups that ``links`` do not connect, with fine sketches and the least id each is linked with."""
+    """``members`` of the groups that ``links`` do not connect, with fine sketches and the least id each is linked with.
+
+    ``outside`` tells who is not in the group's largest linked part, and ``n_outside`` how many are not.
+    """
     label = components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
     labelled = members.join(label, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    apart = labelled.groupBy("group").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
-    return labelled.join(apart.select("group"), "group").join(sets.select("id", "n", F.col("fine").alias("sketch")), "id")
+    parts = labelled.groupBy("group", "label").count()
+    apart = parts.groupBy("group").agg(F.max(F.struct("count", "label")).alias("most"), F.sum("count").alias("all"))
+    apart = apart.select("group", F.col("most.label").alias("main"), (F.col("all") - F.col("most.count")).alias("n_outside"))
+    labelled = labelled.join(apart.where("n_outside > 0"), "group").withColumn("outside", F.col("label") != F.col("main"))
+    return labelled.drop("main").join(sets.select("id", "n", F.col("fine").alias("sketch")), "id")
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

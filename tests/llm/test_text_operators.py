@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dimflow.llm import byte_bpe, licences, neighbours, part_enum, sharding
+from dimflow.llm import byte_bpe, jaccard_join, licences, neighbours, part_enum, sharding
 from dimflow.llm.jaccard_join import similar_texts
 from dimflow.llm.line_dedup import dedup_lines
 from dimflow.llm.mixing import count_words, mix_sources
@@ -51,6 +51,22 @@ def test_near_copies_equal_brute_force(spark):
     assert similar_texts(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copies_in_small_blocks_equal_those_in_large_ones(spark, monkeypatch):
+    base = words(1, 60)
+    texts = [" ".join(base[:at] + [f"x{at}{seed}" for _ in range(seed)] + base[at + seed :]) for at in range(0, 50, 2) for seed in range(9)]
+    whole = sorted(similar_texts(documents(spark, texts)).collect())
+    monkeypatch.setattr(jaccard_join, "BLOCK", 3)
+    assert sorted(similar_texts(documents(spark, texts)).collect()) == whole
+
+
+def test_one_text_apart_does_not_multiply_its_group(spark):
+    members = spark.range(40_000).selectExpr("1L AS `group`", "40000L AS members", "id", "least(id, 1) AS label")
+    apart = members.withColumns({"outside": F.col("id") == 0, "n_outside": F.lit(1)})
+    dealt = jaccard_join.cells(apart)
+    assert dealt.count() == 40_000 + 100
+    assert dealt.groupBy("asking", "block").count().agg(F.max("count")).first()[0] < 2 * jaccard_join.BLOCK
+
+
 def test_shared_lines_stay_in_the_last_document(spark):
     line = "A line of more than forty characters that many share"
     docs = documents(spark, [f"own {at}\n {line.upper()} \nend" for at in range(5)] + [None, "", "short"])
