@@ -11,7 +11,7 @@ a third of all documents share is one counter per task.  Documents meet the
 hashes they must drop in one join on their id.
 
 Null or empty text is one empty line, which is never dropped.  Rows that share
-an id count one by one, and all of them keep the lines that their id holds.
+an id count as one document, and all of them keep the lines that their id holds.
 Rows with a null id stay as they are and count nowhere.
 """
 
@@ -67,7 +67,7 @@ def dedup_lines(
     found = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias(doc), F.explode(hashes(text_col)).alias(key)
     )
-    found = materialize(found, "line_hashes")
+    found = materialize(found.distinct(), "line_hashes")
     shared = (
         found.groupBy(key)
         .agg(F.count(F.lit(1)).alias("n"), F.max(doc).alias("holder"))

@@ -76,6 +76,12 @@ def test_shared_lines_stay_in_the_last_document(spark):
     assert dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_a_repeated_row_is_one_document(spark):
+    line = "A line of more than forty characters that many share"
+    docs = documents(spark, [line] * 4)
+    assert dedup_lines(docs.unionByName(docs)).where("n_dropped > 0").count() == 0
+
+
 def test_shards_are_gapless_and_only_the_new_one_gains(spark):
     rows = spark.range(3000).withColumnRenamed("id", "doc_id").withColumn("first", F.lit(1))
     placed = sharding.assign_shards(rows, 7).withColumn("grown", sharding.shard_of(F.col("doc_id"), 8)).collect()
