@@ -18,6 +18,7 @@ from dimflow.llm.quality import learn_rules, quality, statistics
 from dimflow.llm.runtime import read
 from dimflow.llm.sharding import assign_shards, shard_of
 from dimflow.llm.toxicity import toxicity, toxicity_model
+from dimflow.llm.word_runs import find_runs, most_repeated
 
 SHARDS = 24
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -126,3 +127,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = read(spark, folder, "embeddings")
     return nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Per document, the passages that repeat themselves word by word, the worst of them, and digests of both results."""
+    found = docs.select("doc_id", find_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    found = found.withColumn("most", most_repeated(F.col("runs")))
+    line = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(line, lambda text: F.concat(text, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
