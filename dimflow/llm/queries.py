@@ -14,14 +14,18 @@ from dimflow.llm.licences import scan_licences
 from dimflow.llm.line_dedup import dedup_lines
 from dimflow.llm.mixing import count_words, mix_sources
 from dimflow.llm.neighbours import nearest
+from dimflow.llm.personal_data import KINDS, learn_mentions, personal_data
 from dimflow.llm.quality import learn_rules, quality, statistics
 from dimflow.llm.runtime import read
 from dimflow.llm.sharding import assign_shards, shard_of
+from dimflow.llm.token_alignment import align_documents
 from dimflow.llm.toxicity import toxicity, toxicity_model
 from dimflow.llm.word_runs import find_runs, most_repeated
 
 SHARDS = 24
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: The two tokenizers that are aligned.
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 #: A document is toxic from this probability on.
 TOXIC = 0.7
@@ -142,3 +146,34 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(line, lambda text: F.concat(text, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, how the tokens of two tokenizers overlap, and how usual their pairings are in all documents.
+
+    ``tokenizers`` is the folder of both, by default TOKENIZER_DIR.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, BYTE_LEVEL), encoding="utf-8") as file:
+        byte_level = file.read()
+    with open(os.path.join(tokenizers, PIECES), "rb") as file:
+        pieces = file.read()
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    aligned = align_documents(docs, byte_level, pieces, groups=lambda text: F.when(text == "", "").otherwise(F.sha2(text, 256)))
+    return aligned.select("doc_id", "alignment.*").withColumnRenamed("groups", "groups_sha256")
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much personal data of each kind is plainly in it, and where all that was found is."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", personal_data(F.col("text"), learn_mentions(docs)).alias("found")).select("doc_id", "found.*")
+
+    def of_kind(spans: str | Column, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    counts = [F.size(of_kind("strict", kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    in_order = F.concat(*[F.array_sort(of_kind(F.concat("strict", "added"), kind)) for kind in KINDS])
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("strict")), 256).alias("base_sha256"), listed(in_order).alias("spans"))
