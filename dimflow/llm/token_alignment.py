@@ -21,6 +21,7 @@ are read whole.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.shipping import ship_by_value
+from dimflow.llm.byte_bpe import SPLIT_PATTERN
 from dimflow.llm.runtime import materialize, own_name
 
 #: Links in a block of texts, but for a longer last text.
@@ -54,21 +56,44 @@ def byte_of_letter() -> dict[str, int]:
 
 
 class ByteLevel:
-    """A byte-level BPE tokenizer, from the text of its JSON file.  Texts get a blank in front."""
+    """A byte-level BPE tokenizer, from the text of its JSON file.  Texts get a blank in front.
+
+    Its merges must be numbered in the order in which they apply, as usual:
+    then ids are all that a faster library needs to make the same tokens.  Only
+    very long white space is beyond that library.
+    """
+
+    BLANKS = re.compile(r"\s{1000}")
 
     def __init__(self, definition: str) -> None:
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        letters, vocabulary = byte_of_letter(), json.loads(definition)["model"]["vocab"]
-        self.tokens = [b""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            self.tokens[number] = bytes(letters[letter] for letter in token) if set(token) <= letters.keys() else token.encode()
+        self.patient = Tokenizer.from_str(definition)
+        self.patient.encode_special_tokens = True
+        model, letters = json.loads(definition)["model"], byte_of_letter()
+        vocabulary = {token: number for token, number in model["vocab"].items() if set(token) <= letters.keys()}
+        merged = [vocabulary["".join(merge.split(" ") if isinstance(merge, str) else merge)] for merge in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the merges of the byte-level vocabulary are not numbered in order")
+        made = set(merged)
+        ranks = {
+            bytes(map(letters.__getitem__, token)): number
+            for token, number in vocabulary.items()
+            if number in made or len(token) == 1
+        }
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self.tokens[number] = token
+        self.tokenizer = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        found = self.tokenizer.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
-        return [text.ids for text in found]
+        return [
+            self.patient.encode(" " + text, add_special_tokens=False).ids
+            if self.BLANKS.search(text)
+            else self.tokenizer.encode_ordinary(" " + text)
+            for text in texts
+        ]
 
 
 class Pieces:
@@ -193,11 +218,8 @@ def _align_distinct(texts: DataFrame, byte_level: str, pieces: bytes) -> DataFra
     shared = texts.sparkSession.sparkContext.broadcast((byte_level, pieces))  # two files of fixed size
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
         from pyspark import TaskContext
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         aligner = Aligner(ByteLevel(shared.value[0]), Pieces(shared.value[1]))
         yield from _blocks(batches, aligner, TaskContext.get().partitionId() << 32)
 

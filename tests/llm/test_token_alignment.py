@@ -1,9 +1,11 @@
 """Token alignment against a walk over both token lists, byte by byte."""
 
 import os
+import random
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from dimflow.llm import token_alignment
 from dimflow.llm.token_alignment import Aligner, ByteLevel, Pieces, align_documents
@@ -11,9 +13,19 @@ from dimflow.llm.token_alignment import Aligner, ByteLevel, Pieces, align_docume
 TEXTS = [
     None, "", " ", "a", "Hello world, hello tokens!", "Hello world, hello tokens!", "  two  blanks\n\nand lines\t",
     "naïve café 東京 🙂", "<|endoftext|> and </s> are plain text", " odd spaces", "ﬁne ligatures", "x" * 5000,
+    "a" + " " * 200_000 + "b",
 ]
 
 
+def test_byte_level_ids_equal_those_of_the_definition(files):
+    draw, plain = random.Random(4), Tokenizer.from_str(files[0])
+    plain.encode_special_tokens = True
+    letters = "abcXYZ 019 \t\n\r.,'s't're é\u3000東🙂\x1c\x85\u200b"
+    texts = ["".join(draw.choice(letters) for _ in range(draw.randrange(60))) for _ in range(20_000)]
+    expected = [found.ids for found in plain.encode_batch([" " + text for text in texts], add_special_tokens=False)]
+    assert ByteLevel(files[0]).encode(texts) == expected
+
+
 @pytest.fixture(scope="module")
 def files():
     folder = os.environ["TOKENIZER_DIR"]
