@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimflow import session
 from dimflow.operators.changelog import change_summary, current_table, history
 from dimflow.plans.topics import load_topics
 
@@ -35,6 +36,30 @@ def device_history(spark: SparkSession, folder: str) -> DataFrame:
     return history(t.changes(), _device_fields(t))
 
 
+def firmware_rollout(spark: SparkSession, folder: str) -> DataFrame:
+    """How many devices run each firmware at the end of each day.
+
+    A version adds one device from the day it starts and takes it away on the
+    day it ends.  These changes are added up by day, then over the days of each
+    firmware; what is not stated counts as a firmware of its own.
+    """
+    t = load_topics(spark, folder)
+    changes = session.materialize(t.changes(), "device_changes")
+    versions = session.materialize(history(changes, ["firmware"]), "device_history")
+    begun, ended = F.to_date("valid_from"), F.to_date("valid_to")
+    moves = versions.select("firmware", F.explode(F.array(
+        F.struct(begun.alias("day"), F.lit(1).alias("devices")), F.struct(ended.alias("day"), F.lit(-1).alias("devices")),
+    )).alias("move")).select("firmware", "move.*").where(F.col("day").isNotNull())
+    first = versions.select(F.min(begun)).scalar()
+    last = changes.select(F.to_date(F.max("timestamp"))).scalar()
+    grid = versions.select("firmware").distinct().select(
+        "firmware", F.explode(F.sequence(first, last)).alias("day"), F.lit(0).alias("devices")
+    )
+    per_day = grid.unionByName(moves).groupBy("firmware", "day").agg(F.sum("devices").alias("change"))
+    so_far = Window.partitionBy("firmware").orderBy("day")
+    return per_day.select("day", "firmware", F.sum("change").over(so_far).alias("devices"))
+
+
 def device_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per key: messages, live versions, tombstones, first/last seen, deleted now."""
     return change_summary(load_topics(spark, folder).changes())

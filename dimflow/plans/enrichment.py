@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dimflow import session
 from dimflow.functions.keys import parse_reading_time
+from dimflow.operators import decode
 from dimflow.operators.asof import emitted, live_dimension, match_versions
 from dimflow.operators.merge import MergeFn, default_merge, merged_fields
 from dimflow.plans.topics import Topics, load_topics
@@ -72,6 +73,34 @@ def enrich_left_from_time(spark: SparkSession, folder: str, start: dt.datetime =
     return enrich(load_topics(spark, folder), "left", start=F.lit(start))
 
 
+def restate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct reading once, with its device as described when the reading was taken, not when it arrived.
+
+    Copies of a message are one reading.  It was taken at its ``m_time``, or
+    if that is no time, when its first copy arrived.  Before a device's first
+    description, that one counts.  Messages are made distinct before they are
+    decoded, and matched like arrivals, with the time of measurement moved into
+    the span of the changelog, beyond which nothing changes.
+    """
+    t = load_topics(spark, folder)
+    t.save_quarantine("restate_readings")
+    copies = t.raw_readings.where(F.col("value").isNotNull()).groupBy("value")
+    distinct = copies.agg(*[F.min(name).alias(name) for name in ("topic", "partition", "offset", "timestamp")])
+    facts = decode.facts(decode.classify_readings(distinct, t.registry, raw=False), t.registry)
+    measured = F.coalesce(parse_reading_time(F.col("m_time")), "timestamp")
+    changelog = t.raw_devices.select(
+        F.explode(F.array(F.min("timestamp") - F.expr("INTERVAL 1 SECOND"), F.max("timestamp"))).alias("timestamp")
+    )
+    first, last = changelog.agg(F.min("timestamp"), F.max("timestamp")).first()
+    within = F.least(F.greatest("measured_at", F.lit(first)), F.lit(last))
+    facts = facts.withColumn("measured_at", measured).withColumn("timestamp", within)
+    matched = match_versions(facts, t.changes(), t.dim_fields, bounds=changelog, key_col=JOIN_KEY)
+    merge = default_merge(
+        t.registry.latest_fields(READINGS_SUBJECT), t.registry.latest_fields(DEVICES_SUBJECT), JOIN_KEY
+    )
+    return matched.select("measured_at", *merge(F.struct(*t.fact_fields), live_dimension(matched, "buffered")))
+
+
 def enrich_custom_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Left join with a caller-supplied merge: here a compact utilisation view.
 
