@@ -42,9 +42,11 @@ def split_dump(dump: DataFrame) -> Prepared:
     """Facts (every row), the dimension (one row per non-null key) and their join.
 
     A key whose rows disagree takes the least (d_desc, optx_hostname,
-    device) triple: a repeatable choice made by a partial aggregation, so
-    the published dimension and the canonical join always agree.
+    device) triple, of the first file that has the key if files are known: a
+    repeatable choice made by a partial aggregation, so the published
+    dimension and the canonical join always agree.
     """
+    file = ["file"] if "file" in dump.columns else []
     keyed = dump.withColumn("join_key", prefix_key(F.col("_id")))
     facts = keyed.select(
         "_id", "ip", "m_label", "m_max", "m_val",
@@ -53,7 +55,7 @@ def split_dump(dump: DataFrame) -> Prepared:
     dimension = (
         keyed.where(F.col("join_key").isNotNull())
         .groupBy("join_key")
-        .agg(F.min(F.struct("d_desc", "optx_hostname", "device")).alias("d"))
+        .agg(F.min(F.struct(*file, "d_desc", "optx_hostname", "device")).alias("d"))
         .select("join_key", "d.d_desc", "d.optx_hostname", "d.device")
     )
     return Prepared(facts, dimension)
@@ -259,7 +261,8 @@ FROM classified GROUP BY file
 
 # Reference SQL (DuckDB dialect) for the canonical join of the raw dump
 # lines: '|' inside quotes is protected by splitting the line on quotes, then
-# lines are classified as above and good rows joined as for the wide dump.
+# lines are classified as above and good rows joined as for the wide dump,
+# but that a key's description comes from the first file that has the key.
 CANONICAL_JOIN_FROM_LINES_SQL = r"""
 WITH cleaned AS (
   SELECT file, line_no,
@@ -277,7 +280,7 @@ WITH cleaned AS (
              lambda x: replace(regexp_replace(x, '^"(.*)"$', '\1'), chr(1), '|')) AS f
   FROM protected
 ), good AS (
-  SELECT nullif(f[1], '') AS _id, nullif(f[2], '') AS ip, nullif(f[3], '') AS m_label,
+  SELECT file, nullif(f[1], '') AS _id, nullif(f[2], '') AS ip, nullif(f[3], '') AS m_label,
          CAST(nullif(f[4], '') AS DOUBLE) AS m_max, CAST(nullif(f[5], '') AS DOUBLE) AS m_val,
          CAST(trunc(CAST(nullif(f[6], '') AS DOUBLE)) AS BIGINT) AS m_time,
          nullif(f[7], '') AS d_desc, nullif(f[8], '') AS optx_hostname, nullif(f[9], '') AS device
@@ -294,7 +297,7 @@ WITH cleaned AS (
   SELECT substr(_id, 1, 23) AS join_key, d_desc, optx_hostname, device
   FROM good WHERE _id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY substr(_id, 1, 23)
-          ORDER BY d_desc ASC NULLS FIRST, optx_hostname ASC NULLS FIRST, device ASC NULLS FIRST) = 1
+          ORDER BY file, d_desc ASC NULLS FIRST, optx_hostname ASC NULLS FIRST, device ASC NULLS FIRST) = 1
 )
 SELECT f.join_key, f._id, f.ip, f.m_label, f.m_max, f.m_val, f.m_time, d.d_desc, d.optx_hostname, d.device
 FROM facts f JOIN dim d USING (join_key)

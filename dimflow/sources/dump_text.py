@@ -11,9 +11,10 @@ with other than nine fields, or a number that does not parse, is bad.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimflow import session
 from dimflow.functions.fence import fence
 
 DUMP_COLUMNS = ["_id", "ip", "m_label", "m_max", "m_val", "m_time", "d_desc", "optx_hostname", "device"]
@@ -91,8 +92,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
-    """Dump rows from good lines, in the wide dump's columns."""
-    return parsed.where(F.col("status") == GOOD).select(*DUMP_COLUMNS)
+    """Dump rows from good lines: the wide dump's columns and the file."""
+    return parsed.where(F.col("status") == GOOD).select("file", *DUMP_COLUMNS)
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
@@ -113,22 +114,43 @@ def line_quality(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_dump_files(spark, path: str) -> DataFrame:
-    """Read raw dump text files as (file, line_no, line) rows.
+#: Where a line of a text file was found: the file and the split of it.
+PLACE = {"path": "_metadata.file_path", "size": "_metadata.file_size", "block": "_metadata.file_block_start"}
 
-    Each file is read whole (a dump file is a bounded unit cut by its
-    producer) so that lines keep their numbers; the header is line 1.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), "value"
-    )
-    return file_lines(files)
+
+def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw dump text files as (file, line_no, line) rows; files are read in splits, however large they are."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return number_lines(found_lines(lines), "dump_lines")
+
+
+def found_lines(lines: DataFrame, name: Column | None = None) -> DataFrame:
+    """(file, size, block, line) of a text source, batch or streaming; ``name`` makes the file's name of its ``path``."""
+    name = F.regexp_extract("path", "([^/]+)$", 1) if name is None else name
+    placed = lines.select(*[F.col(column).alias(alias) for alias, column in PLACE.items()], F.col("value").alias("line"))
+    return placed.select(name.alias("file"), "size", "block", "line")
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """(file, line_no, line) from whole-file rows ``(path, value)``."""
-    text = F.regexp_replace("value", "\n$", "")
-    return files.select(
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file"),
-        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
-    ).select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+def number_lines(lines: DataFrame, job: str) -> DataFrame:
+    """Number the lines of each file from 1.
+
+    A task reads the lines of a split in order, so a line's place in it is
+    known at once.  The lines of each split are counted and added up over the
+    file, which gives each split its first number.  So are their bytes: Spark
+    drops a file's byte-order mark, and where the file is larger by one, the
+    first line gets it back.
+    """
+    placed = session.materialize(lines.withColumn("at", F.monotonically_increasing_id()), job)
+    splits = placed.groupBy("file", "size", "block").agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes")
+    )
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.col("size") - F.sum("bytes").over(Window.partitionBy("file"))  # one less if the last line has no end
+    splits = splits.select(
+        "file", "block", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"),
+        missing.isin(len(BOM.encode()), len(BOM.encode()) - 1).alias("marked"),
+    )
+    numbered = placed.join(splits, ["file", "block"])
+    line_no = F.col("before") + F.col("at") - F.col("first") + 1
+    line = F.when(F.col("marked") & (line_no == 1), F.concat(F.lit(BOM), "line")).otherwise(F.col("line"))
+    return numbered.select("file", line_no.alias("line_no"), line.alias("line"))

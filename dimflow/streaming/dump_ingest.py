@@ -1,9 +1,8 @@
 """Prepare dump files incrementally as they land in a folder.
 
-Each new file is read whole (a dump file is a bounded unit cut by its
-producer), split into numbered lines and parsed as the batch parser does.
-Per micro-batch the job appends the file's readings, quarantines its bad
-lines, adds the keys never seen before to the dimension (a key's row comes
+New files are read in splits, their lines numbered and parsed as the batch
+parser does.  Per micro-batch the job appends the files' readings, quarantines
+bad lines, adds the keys never seen before to the dimension (a key's row comes
 from the first file that has it and never changes afterwards), and appends
 the readings joined with the dimension.  Each output folder is written per
 batch id, so a replayed batch rewrites the same files.
@@ -11,25 +10,21 @@ batch id, so a replayed batch rewrites the same files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dimflow import session
 from dimflow.functions.keys import format_epoch_seconds, prefix_key
 from dimflow.sources import dump_text
 
 JOINED_COLUMNS = ["join_key", "_id", "ip", "m_label", "m_max", "m_val", "m_time", "d_desc", "optx_hostname", "device"]
 
 
-def read_files(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of ``folder``, one row per file, in arrival order."""
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-        .select(F.input_file_name().alias("path"), "value")
-    )
+def read_files(spark: SparkSession, folder: str, name: Column | None = None) -> DataFrame:
+    """Stream the lines of new files in ``folder``; ``name`` makes a file's name of its ``path``, by default the last part."""
+    lines = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", True).text(folder)
+    return dump_text.found_lines(lines, name)
 
 
 def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -43,7 +38,7 @@ def start_ingest(spark: SparkSession, files: DataFrame, out_dir: str, trigger: d
     """Start the incremental preparation; outputs below ``out_dir``."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        parsed = dump_text.parse_lines(dump_text.file_lines(batch)).persist()
+        parsed = session.materialize(dump_text.parse_lines(dump_text.number_lines(batch, "arrived_lines")), "parsed_lines")
         dump_text.bad_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/bad_lines/batch_id={batch_id}")
         rows = parsed.where(F.col("status") == dump_text.GOOD).withColumn("join_key", prefix_key(F.col("_id")))
         facts = rows.select(
@@ -64,7 +59,6 @@ def start_ingest(spark: SparkSession, files: DataFrame, out_dir: str, trigger: d
         facts.join(dimension, "join_key", "inner").select(*JOINED_COLUMNS).write.mode("overwrite").parquet(
             f"{out_dir}/joined/batch_id={batch_id}"
         )
-        parsed.unpersist()
 
     return (
         files.writeStream.queryName("ingest_dump_files")

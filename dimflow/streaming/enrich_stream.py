@@ -18,7 +18,7 @@ instance ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,22 +45,24 @@ class JoinDefinition:
     output_topic: str = "readings_enriched"
 
 
-def strict_keys(messages: DataFrame, definition: JoinDefinition) -> DataFrame:
-    """Fail the query on the first device message without a key."""
-    bad = (F.col("topic") == definition.devices_topic) & F.col("key").isNull()
-    return messages.withColumn(
-        "key",
-        F.when(bad, F.raise_error(F.lit("device message without a key"))).otherwise(F.col("key")),
-    )
+def fail_without_key(classified: DataFrame) -> DataFrame:
+    """Fail the query on the first message that lacks a key, or a reading that lacks a join key."""
+    missing = F.col("reason").isin(decode.NULL_KEY, decode.NULL_JOIN_KEY)
+    said = F.concat(F.lit("message without a key: "), F.col("reason"))
+    return classified.withColumn("reason", F.when(missing, F.raise_error(said)).otherwise(F.col("reason")))
 
 
-def join_input(messages: DataFrame, registry: Registry, definition: JoinDefinition) -> tuple[DataFrame, DataFrame]:
-    """(rows for the stateful step, quarantined messages) from a stream of both topics."""
+def join_input(
+    messages: DataFrame, registry: Registry, definition: JoinDefinition, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """(rows for the stateful step, quarantined messages) from a stream of both topics; ``strict`` fails on missing keys."""
     t = classify(
         registry,
         messages.where(F.col("topic") == definition.readings_topic),
         messages.where(F.col("topic") == definition.devices_topic),
     )
+    if strict:
+        t = replace(t, readings=fail_without_key(t.readings), devices=fail_without_key(t.devices))
     fact_names = t.fact_fields
     dim_names = t.dim_fields
     facts = decode.facts(t.readings, registry).select(
@@ -70,7 +72,7 @@ def join_input(messages: DataFrame, registry: Registry, definition: JoinDefiniti
         "partition", "offset",
         F.to_json(F.struct(
             *fact_names, F.col("partition").alias("__partition"), F.col("offset").alias("__offset"),
-            F.col("timestamp").alias("__arrived_at"),
+            F.unix_micros("timestamp").alias("__arrived_at"),
         )).alias("fact"),
         F.lit(None).cast("string").alias("dim"),
         F.lit(False).alias("tombstone"),
@@ -92,13 +94,12 @@ def _struct_schema(fields: list[Field], extra: str = "") -> str:
     return cols + extra
 
 
-def stateful_join(rows: DataFrame, registry: Registry, mode: str, list_state: bool = False) -> DataFrame:
+def stateful_join(rows: DataFrame, registry: Registry, mode: str, list_state: bool = True) -> DataFrame:
     """Run the per-key step and return ``fact`` and ``dim`` structs (dim null when absent).
 
-    ``list_state`` (buffered mode) keeps waiting facts as list state with
-    ``transformWithStateInPandas``, for devices with large backlogs;
-    otherwise the whole per-key state is one value of
-    ``applyInPandasWithState``.
+    ``list_state`` (buffered mode) keeps waiting facts as list state, so a
+    device's backlog is never rewritten; otherwise all of a key's state is one
+    value.
     """
     if mode == "buffered" and list_state:
         joined = rows.groupBy("join_key").transformWithStateInPandas(
@@ -116,7 +117,7 @@ def stateful_join(rows: DataFrame, registry: Registry, mode: str, list_state: bo
         raise ValueError(f"unknown join mode {mode!r}")
     fact_schema = _struct_schema(
         registry.latest_fields(READINGS_SUBJECT),
-        ", `__partition` int, `__offset` bigint, `__arrived_at` timestamp",
+        ", `__partition` int, `__offset` bigint, `__arrived_at` bigint",
     )
     dim_schema = _struct_schema(registry.latest_fields(DEVICES_SUBJECT))
     return joined.select(
@@ -169,17 +170,16 @@ def start_enrichment(
     strict: bool = False,
     output_schema_id: int = 901,
     trigger: dict | None = None,
-    list_state: bool = False,
+    list_state: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the enrichment and its quarantine as two checkpointed queries.
 
     Writes ``out_dir/output`` (topic rows), ``out_dir/quarantine`` and the
     output schema text at ``out_dir/output_schema.json``; checkpoints live in
-    ``out_dir/_checkpoints``.  Returns both queries.
+    ``out_dir/_checkpoints``.  With ``strict``, messages that lack their key stop
+    the queries instead.  Returns both queries.
     """
-    if strict:
-        messages = strict_keys(messages, definition)
-    rows, bad = join_input(messages, registry, definition)
+    rows, bad = join_input(messages, registry, definition, strict)
     schema = output_schema(registry, definition, output_schema_id)
     enriched = merged_rows(stateful_join(rows, registry, mode, list_state), registry, definition)
     # running count of enriched records, reported with each micro-batch's progress
@@ -225,11 +225,11 @@ def read_output(spark: SparkSession, out_dir: str, schema: RecordSchema, mode: s
     return dec.select(*[f.name for f in schema.fields])
 
 
-def held_facts(spark: SparkSession, checkpoint: str, registry: Registry, list_state: bool = False) -> DataFrame:
+def held_facts(spark: SparkSession, checkpoint: str, registry: Registry, list_state: bool = True) -> DataFrame:
     """The facts the buffered join holds, read from its checkpointed state."""
     fact_schema = _struct_schema(
         registry.latest_fields(READINGS_SUBJECT),
-        ", `__partition` int, `__offset` bigint, `__arrived_at` timestamp",
+        ", `__partition` int, `__offset` bigint, `__arrived_at` bigint",
     )
     if list_state:
         state = spark.read.format("statestore").option("stateVarName", "held").load(checkpoint)
@@ -241,6 +241,6 @@ def held_facts(spark: SparkSession, checkpoint: str, registry: Registry, list_st
     return held.select(
         F.col("f.__partition").alias("partition"),
         F.col("f.__offset").alias("offset"),
-        F.col("f.__arrived_at").alias("arrived_at"),
+        F.timestamp_micros("f.__arrived_at").alias("arrived_at"),
         "f.join_key", "f._id", "f.ip", "f.m_label", "f.m_max", "f.m_val", "f.m_time", "f.unit",
     )

@@ -6,9 +6,9 @@ restarted at any point.  A ``foreachBatch`` job writes each micro-batch to
 a folder named by its batch id, replacing it if the batch runs again, so a
 replayed batch after a failure leaves the same result.
 
-Folded tables (current devices, latest readings) are upsert logs: each
-micro-batch appends the changed keys, and reading the log keeps each key's
-latest row (deleting keys whose latest message is a tombstone).
+Folded tables (current devices, latest readings) are target tables that each
+micro-batch brings up to date: a key is in them once, or not at all if it was
+deleted.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from dimflow.operators.changelog import arrival_order, current_table
 from dimflow.operators.merge import default_merge
 from dimflow.plans.topics import classify, spread
 from dimflow.sources.registry import DEVICES_SUBJECT, READINGS_SUBJECT, Registry
+from dimflow.streaming.target_table import TargetTable
 
 READINGS, DEVICES = "readings", "devices"
 
@@ -117,78 +118,72 @@ def dump_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ folded tables
 
+def _current_devices(spark: SparkSession, out_dir: str, registry: Registry) -> TargetTable:
+    fields = [f"`{f.name}` {f.spark_type.simpleString()}" for f in registry.latest_fields(DEVICES_SUBJECT)]
+    return TargetTable(spark, f"{out_dir}/devices", f"{', '.join(fields)}, updated_at timestamp")
+
+
 def start_current_devices(
     messages: DataFrame, registry: Registry, out_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the current device table as an upsert log of changed keys.
+    """Keep the current device table.
 
-    Per micro-batch, each changed key's last message (a version or a
-    tombstone) is appended; unusable messages go to the quarantine folder.
+    Per micro-batch, each changed key's last message replaces the key's row,
+    or deletes it if it is a tombstone; unusable messages go to the quarantine
+    folder.
     """
-    fields = [f.name for f in registry.latest_fields(DEVICES_SUBJECT) if f.name != "join_key"]
+    table = _current_devices(messages.sparkSession, out_dir, registry)
+    fields = [name for name in table.schema.fieldNames() if name not in ("join_key", "updated_at")]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         devices = decode.classify_device_changes(spread(batch), registry)
-        changes = decode.decoded_device_changes(devices, registry)
-        payload = F.struct("tombstone", *fields, F.col("timestamp").alias("updated_at"), "partition", "offset")
-        last = changes.groupBy("key").agg(F.max_by(payload, arrival_order()).alias("m"))
-        last.select(F.col("key").alias("join_key"), "m.*").write.mode(
-            "overwrite"
-        ).parquet(_batch_path(f"{out_dir}/upserts", batch_id))
-        devices.where(F.col("reason").isNotNull()).select(
-            "topic", "partition", "offset", "timestamp", "reason", F.col("key_bytes").alias("key"), "value"
-        ).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/quarantine", batch_id))
+        payload = F.struct("tombstone", *fields, F.col("timestamp").alias("updated_at"))
+        last = decode.decoded_device_changes(devices, registry).groupBy(F.col("key").alias("join_key"))
+        last = last.agg(F.max_by(payload, arrival_order()).alias("m")).select("join_key", "m.*")
+
+        def changed(stored: DataFrame) -> DataFrame:
+            return stored.join(last.select("join_key"), "join_key", "left_anti").unionByName(last.where("NOT tombstone").drop("tombstone"))
+
+        table.update(batch_id, changed)
+        decode.rejected_device_changes(devices).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/quarantine", batch_id))
         batch.unpersist()
 
     return _start(messages, "current_devices", f"{out_dir}/_checkpoint", upsert, trigger)
 
 
 def read_current_devices(spark: SparkSession, out_dir: str, registry: Registry) -> DataFrame:
-    """The current device table folded from the upsert log."""
-    fields = [f.name for f in registry.latest_fields(DEVICES_SUBJECT) if f.name != "join_key"]
-    log = spark.read.parquet(f"{out_dir}/upserts")
-    latest = log.groupBy("join_key").agg(
-        F.max_by(F.struct("tombstone", *fields, "updated_at"), F.struct("batch_id", "updated_at", "partition", "offset")).alias("m")
-    )
-    return latest.where(~F.col("m.tombstone")).select("join_key", *[f"m.{f}" for f in fields], "m.updated_at")
+    return _current_devices(spark, out_dir, registry).read()
 
 
-def _reading_order():
-    return F.struct(
-        parse_reading_time(F.col("m_time")).alias("taken"), "timestamp", "partition", "offset"
-    )
+LATEST_READINGS = (
+    "join_key string, m_label string, m_val double, m_max double, m_time string, _id string, "
+    "taken timestamp, timestamp timestamp, partition int, offset bigint"
+)
 
 
 def start_latest_readings(
     messages: DataFrame, registry: Registry, out_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the latest reading per device and metric as an upsert log.
+    """Keep the latest reading per device and metric.
 
     The latest is the greatest reading time (m_time), ties to the later
     arrival; an older reading arriving later changes nothing.
     """
+    table = TargetTable(messages.sparkSession, f"{out_dir}/latest", LATEST_READINGS)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        f = decode.facts(decode.classify_readings(spread(batch), registry), registry).where(
-            F.col("m_label").isNotNull() & F.col("m_time").isNotNull()
-        )
-        row = F.struct("m_val", "m_max", "m_time", "_id")
-        latest = f.groupBy("join_key", "m_label").agg(
-            F.max_by(F.struct(row.alias("r"), _reading_order().alias("o")), _reading_order()).alias("m")
-        )
-        latest.select("join_key", "m_label", "m.r.*", F.col("m.o").alias("o")).write.mode("overwrite").parquet(
-            _batch_path(f"{out_dir}/upserts", batch_id)
-        )
+        facts = decode.facts(decode.classify_readings(spread(batch), registry, raw=False), registry)
+        facts = facts.where(F.col("m_label").isNotNull() & F.col("m_time").isNotNull())
+        facts = facts.withColumn("taken", parse_reading_time(F.col("m_time")))
+        table.upsert(batch_id, facts, ["join_key", "m_label"], F.struct("taken", "timestamp", "partition", "offset"))
 
     return _start(messages, "latest_readings", f"{out_dir}/_checkpoint", upsert, trigger)
 
 
 def read_latest_readings(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.parquet(f"{out_dir}/upserts")
-    latest = log.groupBy("join_key", "m_label").agg(
-        F.max_by(F.struct("m_val", "m_max", "m_time", "_id"), F.col("o")).alias("m")
-    )
-    return latest.select("join_key", "m_label", "m.m_val", "m.m_max", "m.m_time", "m._id")
+    latest = TargetTable(spark, f"{out_dir}/latest", LATEST_READINGS).read()
+    return latest.select("join_key", "m_label", "m_val", "m_max", "m_time", "_id")
 
 
 # ------------------------------------------------------------------ windows

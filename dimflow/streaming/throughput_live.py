@@ -1,7 +1,6 @@
 """Throughput milestones computed while an emit log streams in.
 
-Per run the job keeps, as a small table written per micro-batch, the
-records counted so far, the time of the last milestone and the first emit
+Per run the job keeps, in a target table, the records counted so far, the time of the last milestone and the first emit
 time.  Each micro-batch counts its emits per millisecond, offsets them by
 the stored count, and writes every milestone (each 1,000th record) it
 completes, once.  The emit log must arrive in emit-time order, so a batch
@@ -15,21 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimflow.plans.run_metrics import MILESTONE, _rate, cumulative_per_millisecond, milestones
+from dimflow.streaming.target_table import TargetTable
 
 STATE_SCHEMA = "run_id bigint, records bigint, t_last timestamp, t1 timestamp"
 
 
-def _previous_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """Each run's state as of the latest batch before ``batch_id`` (empty at first)."""
-    if batch_id == 0:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    written = spark.read.parquet(root)
-    latest = (
-        written.where(F.col("batch_id") < batch_id)
-        .groupBy("run_id")
-        .agg(F.max_by(F.struct("records", "t_last", "t1"), F.col("batch_id")).alias("s"))
-    )
-    return latest.select("run_id", "s.records", "s.t_last", "s.t1")
+MILESTONES = "run_id bigint, total bigint, current double, average double, with_startup double"
 
 
 def start_throughput(
@@ -39,11 +29,11 @@ def start_throughput(
     """Start the milestone job; milestones go to ``out_dir/milestones``."""
     runs_path = f"{out_dir}/runs"
     runs.select("run_id", "started_at").write.mode("overwrite").parquet(runs_path)
-    state_root = f"{out_dir}/state"
+    state = TargetTable(spark, f"{out_dir}/state", STATE_SCHEMA)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        prev = _previous_state(spark, state_root, batch_id)
+        prev = state.version(batch_id - 1)
         cum = cumulative_per_millisecond(batch).join(
             prev.select("run_id", F.col("records").alias("before")), "run_id", "left"
         ).withColumn("before", F.coalesce("before", F.lit(0)))
@@ -80,7 +70,7 @@ def start_throughput(
                 F.coalesce("t1", "batch_t1").alias("t1"),
             )
         )
-        new_state.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+        state.update(batch_id, lambda _: new_state)
         batch.unpersist()
 
     return (
@@ -93,8 +83,5 @@ def start_throughput(
 
 
 def read_milestones(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        written = spark.read.parquet(f"{out_dir}/milestones")
-    except AnalysisException:
-        return spark.createDataFrame([], "run_id bigint, total bigint, current double, average double, with_startup double")
-    return written.select("run_id", "total", "current", "average", "with_startup")
+    """All milestones so far; the first micro-batch makes their folder, whether it completes one or not."""
+    return spark.read.schema(MILESTONES).parquet(f"{out_dir}/milestones")

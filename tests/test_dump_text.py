@@ -52,3 +52,20 @@ def test_read_dump_files_round_trip(spark, tmp_path):
     parsed = dump_text.parse_lines(dump_text.read_dump_files(spark, str(tmp_path)))
     q = dump_text.line_quality(parsed).collect()[0]
     assert (q.lines, q.good, q.bad, q.empty, q.has_bom) == (4, 2, 0, 1, True)
+
+
+def test_lines_of_a_file_in_many_splits_keep_their_numbers(spark, tmp_path):
+    # a made-up file for the test, read in splits of a hundred bytes, beside one without a byte-order mark or final line break
+    lines = [HEADER] + [f"k:{at}|1.1.1.1|m|1|2|3|{'d' * (at % 50)}|h|x" for at in range(2000)]
+    (tmp_path / "long.txt").write_text("\ufeff" + "\n".join(lines) + "\n", encoding="utf-8")
+    (tmp_path / "short.txt").write_text("\n".join(lines[:3]), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        rows = dump_text.read_dump_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    numbered = {(row.file, row.line_no): row.line for row in rows}
+    expected = {("long.txt", at): line for at, line in enumerate(lines, 1)} | {("short.txt", at): line for at, line in enumerate(lines[:3], 1)}
+    assert numbered == expected | {("long.txt", 1): "\ufeff" + HEADER}
