@@ -72,6 +72,9 @@ def perfect_hash(keys: list[bytes]) -> list[tuple[int, int, list[int]]]:
 def build_tables(ranks: dict[bytes, int]) -> dict:
     """What encoding and decoding look up, from a vocabulary that holds every single byte."""
     tokens = list(ranks)
+    by_id = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        by_id[rank] = token
     pairs = {}
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
@@ -84,7 +87,8 @@ def build_tables(ranks: dict[bytes, int]) -> dict:
         "ids": list(ranks.values()),
         "bytes": [ranks[bytes([b])] for b in range(256)],
         "pairs": pairs,
-        "text_of": {rank: token for token, rank in ranks.items()},
+        "text": np.frombuffer(b"".join(by_id), np.uint8),
+        "ends": np.cumsum([0, *map(len, by_id)]),
         "seen": {},
         "older": {},
     }
@@ -189,6 +193,17 @@ def encode_text(tables: dict, split, text: str) -> bytes:
     return encode_piece(tables, split, first) + b"".join(found)
 
 
+def decode_lists(tables: dict, ids: pa.ListArray) -> pa.Array:
+    """The bytes of each list of ids, copied for the whole batch at once."""
+    numbers = ids.flatten().to_numpy().view(np.uint32)  # a negative id is then beyond the vocabulary too
+    start = tables["ends"][numbers]
+    ends = np.concatenate([[0], np.cumsum(tables["ends"][numbers + np.uint32(1)] - start)])
+    places = np.arange(ends[-1]) + np.repeat(start - ends[:-1], np.diff(ends))
+    rows = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
+    offsets = pa.py_buffer(ends[rows].astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets, pa.py_buffer(tables["text"][places])])
+
+
 def byte_bpe(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
     """Two column functions for a vocabulary: ``encode(text)`` → array<int>, ``decode(ids)`` → binary."""
     shared = spark.sparkContext.broadcast(build_tables(ranks))
@@ -205,8 +220,7 @@ def byte_bpe(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        text_of = shared.value["text_of"].__getitem__
-        return pa.array([b"".join(map(text_of, row.as_py() or ())) for row in ids], pa.binary())
+        return decode_lists(shared.value, ids)
 
     return encode, decode
 
