@@ -84,4 +84,4 @@ def start_throughput(
 
 def read_milestones(spark: SparkSession, out_dir: str) -> DataFrame:
     """All milestones so far; the first micro-batch makes their folder, whether it completes one or not."""
-    return spark.read.schema(MILESTONES).parquet(f"{out_dir}/milestones")
+    return spark.read.schema(MILESTONES).parquet(f"{out_dir}/milestones").drop("batch_id")
