@@ -28,15 +28,16 @@ def _least_hashes(texts: pa.Array) -> pa.Array:
 
 
 def without_copies(texts: DataFrame) -> DataFrame:
-    """``texts(text, label)`` with one text of each group of near copies.
+    """``texts(id, text, label)`` with one text of each group of near copies, the one with the least id.
 
     Else what a much copied text happens to say looks typical of its label.
     For samples of bounded size: it compares nothing but hashes.
     """
     kept = texts.withColumn("least", _least_hashes("text"))
     for at in range(COPY_HASHES):
-        kept = kept.withColumn("one", F.col("least")[at]).dropDuplicates(["one", "label"])
-    return kept.drop("least", "one")
+        first = F.min(F.struct("id", "text", "least")).alias("first")
+        kept = kept.groupBy(F.col("least")[at].alias("one"), "label").agg(first).select("label", "first.*")
+    return kept.drop("least")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -47,7 +48,7 @@ def held_out(doc_id: Column) -> Column:
 def training_texts(docs: DataFrame, labels: DataFrame, label: str, most: dict[int, int]) -> DataFrame:
     """``text`` and ``label`` of at most ``most[value]`` documents of each label that are not held out.
 
-    Near copies are left out.  The choice is by a hash of the id.  The chosen ids are few, whatever the
+    Near copies and repeated rows are left out.  The choice is by a hash of the id, and the same in every run.  The chosen ids are few, whatever the
     size of the tables, and are broadcast to the texts.
     """
     open_to_learning = labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -57,7 +58,8 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, most: dict[in
         some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
         chosen = some if chosen is None else chosen.unionByName(some)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return without_copies(texts.join(F.broadcast(chosen), "doc_id").select("text", "label"))
+    found = texts.join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").alias("id"), "text", "label")
+    return without_copies(found).select("text", "label")
 
 
 ship_by_value(__name__)

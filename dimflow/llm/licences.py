@@ -128,7 +128,10 @@ def licences_of(ids: Column) -> Column:
 
 
 def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``licences``, the names found, and ``licence_sentences``, the identifiers behind them."""
+    """``docs`` with ``licences``, the names found, and ``licence_sentences``, the identifiers behind them.
+
+    Columns of ``docs`` with these names are replaced.
+    """
     text = F.col(f"`{text_col}`")
     marked = text.rlike("(?i)" + "|".join(MARKERS))
     ends = [_SENTENCE_END, f"{_SENTENCE_END}|{_EMPTY_LINE}", rf"{_SENTENCE_END}|\n"]

@@ -37,9 +37,13 @@ def line_hash(line: bytes, min_length: int) -> bytes | None:
 
 
 def dedup_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 40, min_documents: int = 5
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 40, min_documents: int = 5,
+    counts: tuple[str, str] = ("n_lines", "n_dropped"),
 ) -> DataFrame:
-    """``docs`` with the shared lines gone from the text, and the counts ``n_lines`` and ``n_dropped``."""
+    """``docs`` with the shared lines gone from the text, and how many lines each text had and lost.
+
+    Columns of ``docs`` with the names of these ``counts`` are replaced.
+    """
 
     @F.arrow_udf("array<binary>")
     def hashes(texts: pa.Array) -> pa.Array:
@@ -80,8 +84,10 @@ def dedup_lines(
         .agg(F.collect_set(key).alias(drop))
     )
     kept = docs.join(drops, docs[id_col] == drops[doc], "left").withColumn(result, without(text_col, drop))
-    columns = [F.col(f"{result}.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    return kept.select(*columns, f"{result}.n_lines", f"{result}.n_dropped")
+    names = [c for c in docs.columns if c not in counts]
+    columns = [F.col(f"{result}.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in names]
+    had, lost = counts
+    return kept.select(*columns, F.col(f"{result}.n_lines").alias(had), F.col(f"{result}.n_dropped").alias(lost))
 
 
 ship_by_value(__name__)

@@ -96,7 +96,8 @@ def learn_rules(
 
     With texts of one label only, or none, there are no rules and the constant says that label.
     """
-    measured = texts.select("label", statistics(F.col("text")).alias("stats")).cache()
+    measured = texts.select("label", statistics(F.col("text")).alias("stats"))
+    measured = measured.repartition(1).sortWithinPartitions("label", "stats").cache()  # trees draw rows by their place
     labels = {row["label"] for row in measured.select("label").distinct().collect()}
     if len(labels) < 2:
         return (3.0 if labels == {1} else -3.0 if labels else 0.0), []

@@ -48,28 +48,24 @@ def shard_of(key: Column, shards: int) -> Column:
 
 
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """``rows`` with ``shard``, and ``slot``: the row's number within its shard, from 0."""
-    digest, bucket, first = own_name("digest"), own_name("bucket"), own_name("first")
+    """``rows`` with ``shard``, and ``slot``: the row's number within its shard, from 0.
+
+    Columns of ``rows`` with these names are replaced.
+    """
+    digest, bucket, first, shard, slot = map(own_name, ("digest", "bucket", "first", "shard", "slot"))
     buckets = rows.count() // (shards * ROWS_PER_BUCKET) + 1
     placed = (
         rows.withColumn(digest, F.xxhash64(key))
         .withColumn(bucket, F.pmod(F.shiftright(digest, 20), F.lit(buckets)))
-        .withColumn("shard", shard_of(F.col(key), shards))
+        .withColumn(shard, shard_of(F.col(key), shards))
     )
-    sizes = placed.groupBy("shard", bucket).agg(F.count(F.lit(1)).alias(first))
-    before = Window.partitionBy("shard").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(shard, bucket).agg(F.count(F.lit(1)).alias(first))
+    before = Window.partitionBy(shard).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     firsts = sizes.withColumn(first, F.coalesce(F.sum(first).over(before), F.lit(0)))
-    within = Window.partitionBy("shard", bucket).orderBy(digest, key)
-    return (
-        placed.withColumn("slot", F.row_number().over(within) - 1)
-        .join(firsts, ["shard", bucket])
-        .select(*[F.col(f"`{c}`") for c in rows.columns], "shard", (F.col("slot") + F.col(first)).alias("slot"))
-    )
-
-
-def write_shards(rows: DataFrame, shards: int, path: str, key: str = "doc_id") -> None:
-    """Write ``rows`` as Parquet with one folder for each shard."""
-    rows.withColumn("shard", shard_of(F.col(key), shards)).write.partitionBy("shard").parquet(path)
+    within = Window.partitionBy(shard, bucket).orderBy(digest, key)
+    kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")]
+    numbered = placed.withColumn(slot, F.row_number().over(within) - 1).join(firsts, [shard, bucket])
+    return numbered.select(*kept, F.col(shard).alias("shard"), (F.col(slot) + F.col(first)).alias("slot"))
 
 
 ship_by_value(__name__)
