@@ -18,7 +18,7 @@ from dimflow.llm.jaccard_join import similar_texts
 from dimflow.llm.labelled import training_texts
 from dimflow.llm.line_dedup import dedup_lines
 from dimflow.llm.mixing import count_words, mix_sources
-from dimflow.llm.runtime import materialize, prepare, read
+from dimflow.llm.runtime import materialize, own_name, prepare, read
 from dimflow.llm.toxicity import toxicity, toxicity_model
 
 
@@ -32,9 +32,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that many of them share; those left without text go."""
     prepare(spark)
-    kept = dedup_lines(docs)
+    lost = own_name("n_dropped")
+    kept = dedup_lines(docs, counts=(own_name("n_lines"), lost))
     measured = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return measured.where((F.col("n_dropped") == 0) | (F.trim("text") != "")).select(*docs.columns)
+    return measured.where((F.col(lost) == 0) | (F.trim("text") != "")).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
