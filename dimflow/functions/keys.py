@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KEY_LENGTH = 23  # a device key is the first 23 characters of a reading id
+LAST_SECOND = (2**63 - 1) // 10**6  # timestamps count microseconds
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"  # text form of a reading time
 
 
@@ -18,15 +19,10 @@ def prefix_key(reading_id: Column) -> Column:
 
 
 def format_epoch_seconds(seconds: Column) -> Column:
-    """Epoch seconds as 'yyyy-MM-dd HH:mm:ss' text in the session time zone."""
-    return F.from_unixtime(seconds, TIME_FORMAT)
+    """Epoch seconds as 'yyyy-MM-dd HH:mm:ss' text in the session time zone; null beyond what a timestamp holds."""
+    return F.when(F.abs(seconds) <= LAST_SECOND, F.from_unixtime(seconds, TIME_FORMAT))
 
 
 def parse_reading_time(text: Column) -> Column:
     """Reading time text back to a timestamp; text that does not parse is null."""
     return F.try_to_timestamp(text, F.lit(TIME_FORMAT))
-
-
-def normalize_key(key: Column) -> Column:
-    """A key with surrounding white space removed and letters lower-cased."""
-    return F.lower(F.trim(key))

@@ -65,12 +65,25 @@ def enrich_buffered_replay(spark: SparkSession, folder: str) -> DataFrame:
     return enrich(t, "buffered")
 
 
+def first_offsets(messages: DataFrame, start: Column) -> DataFrame:
+    """Per topic and partition, the offset of the first message that arrived at or after ``start``."""
+    return messages.where(F.col("timestamp") >= start).groupBy("topic", "partition").agg(F.min("offset").alias("offset"))
+
+
 def enrich_left_from_time(spark: SparkSession, folder: str, start: dt.datetime = DEFAULT_START) -> DataFrame:
     """Backfill: left-join only facts that arrived at or after ``start``.
 
-    Device state still comes from the whole changelog, earlier messages included.
+    Device state still comes from the whole changelog, earlier messages
+    included.  The run has a folder of its own, so what earlier runs wrote stays
+    as it is: ``output``, and ``offsets``, from which a live job would start
+    reading to write the same rows.
     """
-    return enrich(load_topics(spark, folder), "left", start=F.lit(start))
+    t = load_topics(spark, folder)
+    out_dir = session.new_run_dir(spark, "backfill")
+    first_offsets(t.raw_readings, F.lit(start)).write.parquet(f"{out_dir}/offsets")
+    rows = enrich(t, "left", start=F.lit(start))
+    rows.write.parquet(f"{out_dir}/output")
+    return spark.read.schema(rows.schema).parquet(f"{out_dir}/output")
 
 
 def restate_readings(spark: SparkSession, folder: str) -> DataFrame:
