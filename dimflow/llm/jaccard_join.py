@@ -5,14 +5,19 @@
    sets shares one (see ``part_enum``).  Signatures with the same members are
    one group of candidates.
 3. First, a few members of each group are compared with all others.  Large
-   groups of near copies become connected by that.
-4. In groups that are still apart, each text is compared with the one nearest to
-   it by sketch among those it is not linked with.  This connects nearly all
-   that belong together, by few pairs.
-5. Then, in each group that is still apart, the members outside its largest
+   groups of near copies become connected by that.  Most groups merely share a
+   passage, and no sketches in them allow a similar pair.  They are closed here,
+   and their members are not sent again.
+4. In open groups that are still apart, each text is compared with the one
+   nearest to it by sketch among those it is not linked with.  This connects
+   nearly all that belong together, by few pairs, and closes more groups.
+5. Then, in each open group that is still apart, the members outside its largest
    linked part are compared with all others, in blocks, so no task holds a large
    group and no pair is left out.
 
+Near copies meet in many groups.  Groups with the same least id are compared
+in the same few tasks, which get each member's sketch once.
+
 Pairs are first compared by small sketches, which never rule out a similar
 pair, and then exactly, by their whole sets.  Groups are the connected
 components of the links found.
@@ -23,7 +28,7 @@ left out.  Rows that share an id are one document with several sets.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +48,8 @@ COMMON = 1_000
 BLOCK = 400
 PIVOTS = 2
 ROWS_PER_TASK = 10_000
+#: About how many groups a text is in.  It only decides over how many tasks groups with the same least id are spread.
+GROUPS_PER_TEXT = 200
 MAP_BITS = 2**23
 
 
@@ -95,37 +102,45 @@ def _signatures(text: Column, common: np.ndarray) -> Column:
 
 
 def candidate_groups(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """``(group, members, id)``: the ids that share a signature, each set of ids once."""
+    """``(group, members, least, id)``: the ids that share a signature and the least of them, each set of ids once."""
     signed = texts.select("id", F.explode(_signatures(F.col("text"), common)).alias("group"))
     # Both uses below need the same rows by group: with equal filters they share one shuffle.
     signed = signed.where("group IS NOT NULL").repartition("group")
     groups = signed.groupBy("group").agg(
-        F.count(F.lit(1)).alias("members"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("print")
+        F.count(F.lit(1)).alias("members"), F.min("id").alias("least"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("print")
     )
-    once = groups.where("members > 1").groupBy("members", "print").agg(F.min("group").alias("group")).drop("print")
-    return signed.join(once, "group").select("group", "members", "id")
+    once = groups.where("members > 1").groupBy("members", "least", "print").agg(F.min("group").alias("group")).drop("print")
+    return signed.join(once, "group").select("group", "members", "least", "id")
 
 
 def _candidates(pivots: int, nearest: bool):
     """Pairs of members that ask and members that answer, in each cell, whose sizes and sketches allow them to be similar.
 
-    With ``pivots``, only so many members of a cell ask.  With ``nearest``, each that asks gives one pair at most.
+    With ``pivots``, only so many members of a cell give pairs; the others tell whether they have any.  With ``nearest``,
+    each that asks gives one pair at most.  A cell with pairs that it does not give is open: a row without a pair names its group.
     """
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches)).sort_by([(c, "ascending") for c in ("group", "asking", "block", "id")])
+    def pairs(rows: pa.Table, sets: pa.Table) -> pa.Table:
+        sets = sets.sort_by("member")
+        first, last = (np.searchsorted(sets["member"].to_numpy(), rows["id"].to_numpy(), side) for side in ("left", "right"))
+        several = np.repeat(np.arange(len(rows)), last - first)  # rows that share an id have a set each
+        place = np.arange(len(several)) - np.repeat(np.cumsum(last - first) - last, last - first)
+        rows = rows.take(several).append_column("place", pa.array(place))
+        rows = rows.sort_by([(c, "ascending") for c in ("group", "asking", "block", "id")])
         key = np.stack([rows[c].to_numpy() for c in ("group", "asking", "block")])
-        ids, n, label, asks, answers, outside = (rows[c].to_numpy() for c in ("id", "n", "label", "asks", "answers", "outside"))
-        sketches = [np.frombuffer(x.as_py(), np.uint8) for x in rows["sketch"]]
+        ids, label, asks, answers, outside = (rows[c].to_numpy() for c in ("id", "label", "asks", "answers", "outside"))
+        known = [np.frombuffer(x.as_py(), np.uint8) for x in sets["sketch"]]
+        place = rows["place"].to_numpy()
+        n, sketches = sets["n"].to_numpy()[place], [known[at] for at in place.tolist()]
         starts = np.concatenate([[0], np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1, [len(ids)]])
-        found = [np.zeros((2, 0), np.int64)]
+        found, still_open = [np.zeros((2, 0), np.int64)], set()
         for start, end in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
             size, part, own = n[start:end], label[start:end], ids[start:end]
             if (part == part[0]).all() or len(size) == 2 and 100 * size.min() < 75 * size.max():
                 continue
             bits = part_enum.fold(sketches[start:end])
             left, others = np.flatnonzero(asks[start:end]), np.flatnonzero(answers[start:end])
-            for at in (left[:pivots] if pivots else left).tolist():
+            for turn, at in enumerate(left.tolist()):
                 right = others
                 if not pivots and not nearest:  # two that both ask meet twice
                     right = right[~outside[start:end][right] | (own[right] > own[at])]
@@ -133,11 +148,19 @@ def _candidates(pivots: int, nearest: bool):
                 apart = np.bitwise_count(bits[right] ^ bits[at]).sum(axis=1, dtype=np.int64)
                 allowed = 7 * apart <= size[right] + size[at]
                 right = right[allowed]
+                if pivots and turn >= pivots:
+                    if len(right):
+                        still_open.add(int(key[0, start]))
+                        break
+                    continue
                 if nearest and len(right):
+                    still_open.add(int(key[0, start]))
                     right = right[[apart[allowed].argmin()]]
                 found.append(np.sort(np.stack([np.full(len(right), own[at]), own[right]]), axis=0))
         one, other = np.unique(np.concatenate(found, axis=1), axis=1)
-        yield pa.record_batch([pa.array(one), pa.array(other)], names=["a", "b"])
+        names = pa.array(sorted(still_open), pa.int64())
+        given = pa.table({"a": one, "b": other, "open": pa.nulls(len(one), pa.int64())})
+        return pa.concat_tables([given, pa.table({"a": pa.nulls(len(names), pa.int64()), "b": pa.nulls(len(names), pa.int64()), "open": names})])
 
     return pairs
 
@@ -155,23 +178,28 @@ def cells(members: DataFrame, pivots: int = 0) -> DataFrame:
     if pivots:
         rows = rows.withColumns({"asking": first, "asks": F.col("own") == 0, "outside": no})
         rows = rows.withColumn("block", F.explode(F.when(F.col("asks"), every).otherwise(F.array("own"))))
-        return rows.withColumn("answers", F.col("own") == F.col("block")).drop("own", "members")
+        return rows.withColumn("answers", F.col("own") == F.col("block")).drop("own")
     parts = F.ceil(F.col("n_outside") / BLOCK)
     asking = rows.where("outside").withColumns({"asking": F.pmod(F.xxhash64("id"), parts), "asks": yes, "answers": no})
     answering = rows.withColumns({"asking": F.explode(F.sequence(first, parts - 1)), "asks": no, "answers": yes})
     both = asking.withColumn("block", F.explode(every)).unionByName(answering.withColumn("block", F.col("own")))
-    return both.drop("own", "members", "n_outside")
+    return both.drop("own", "n_outside")
 
 
-def candidate_pairs(members: DataFrame, pivots: int = 0, nearest: bool = False) -> DataFrame:
-    """``members(group, members, id, n, sketch, label)`` → pairs ``(a, b)`` of different labels to be compared.
+def candidate_pairs(members: DataFrame, sets: DataFrame, pivots: int = 0, nearest: bool = False) -> DataFrame:
+    """``members(group, members, least, id, label)`` and their ``sets(id, n, sketch)`` → pairs ``(a, b)`` of different labels to be compared.
 
-    Without ``pivots``, ``members`` also has ``outside`` and ``n_outside`` as from ``still_apart``.
+    Further rows have no pair, but in ``open`` a group that may hold more similar pairs than these.  Without ``pivots``, ``members`` also has ``outside`` and ``n_outside`` as from ``still_apart``.
     """
     rows = cells(members, pivots)
     tasks = rows.count() // ROWS_PER_TASK + 1
-    rows = rows.withColumn("task", F.pmod(F.xxhash64("group", "asking", "block"), F.lit(tasks)))
-    return rows.groupBy("task").applyInArrow(_candidates(pivots, nearest), "a long, b long").distinct()
+    spread = F.ceil(F.col("members") * GROUPS_PER_TEXT / ROWS_PER_TASK)
+    share = F.pmod(F.xxhash64("group", "asking", "block"), spread)
+    rows = rows.withColumn("task", F.pmod(F.xxhash64("least", share), F.lit(tasks))).drop("members", "least")
+    wanted = rows.select(F.col("task").alias("to_task"), F.col("id").alias("member")).distinct()
+    sent = wanted.join(sets, F.col("member") == sets["id"]).select("to_task", "member", "n", "sketch")
+    compared = rows.groupBy("task").cogroup(sent.groupBy("to_task"))
+    return compared.applyInArrow(_candidates(pivots, nearest), "a long, b long, open long").distinct()
 
 
 def _may_be_in(ids: DataFrame) -> Callable[[Column], Column]:
@@ -202,8 +230,8 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(_alike("set_a", "set_b")).select("a", "b")
 
 
-def still_apart(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
-    """``members`` of the groups that ``links`` do not connect, with fine sketches and the least id each is linked with.
+def still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` of the groups that ``links`` do not connect, with the least id each is linked with.
 
     ``outside`` tells who is not in the group's largest linked part, and ``n_outside`` how many are not.
     """
@@ -213,7 +241,16 @@ def still_apart(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFr
     apart = parts.groupBy("group").agg(F.max(F.struct("count", "label")).alias("most"), F.sum("count").alias("all"))
     apart = apart.select("group", F.col("most.label").alias("main"), (F.col("all") - F.col("most.count")).alias("n_outside"))
     labelled = labelled.join(apart.where("n_outside > 0"), "group").withColumn("outside", F.col("label") != F.col("main"))
-    return labelled.drop("main").join(sets.select("id", "n", F.col("fine").alias("sketch")), "id")
+    return labelled.drop("main")
+
+
+def pairs_in(candidates: DataFrame) -> DataFrame:
+    return candidates.where("a IS NOT NULL").select("a", "b")
+
+
+def in_open_groups(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``members`` of the groups that ``candidates`` names as open."""
+    return members.join(candidates.where("open IS NOT NULL").select(F.col("open").alias("group")).distinct(), "group", "left_semi")
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -229,15 +266,19 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     copied = _may_be_in(copies)(F.col("id"))
     single = texts.where(~copied).unionByName(texts.where(copied).join(copies, "id", "left_anti"))
     members = materialize(candidate_groups(single, common_shingles(texts)), "candidate_groups")
-    first = members.join(sets.select("id", "n", "sketch"), "id").withColumn("label", F.col("id"))
-    first = candidate_pairs(first, PIVOTS)
-    links = materialize(similar(materialize(first, "first_pairs"), texts), "first_links")
-    members = members.where(F.col("members") > PIVOTS + 1)  # smaller groups are done
-    apart = materialize(still_apart(members, links, sets), "apart_after_first")
-    nearest = materialize(candidate_pairs(apart, nearest=True), "nearest_pairs")
-    links = materialize(links.unionByName(similar(nearest, texts)), "nearest_links")
-    apart = materialize(still_apart(apart.select(*members.columns), links, sets), "still_apart")
-    last = materialize(candidate_pairs(apart), "last_pairs")
+    coarse, fine = sets.select("id", "n", "sketch"), sets.select("id", "n", F.col("fine").alias("sketch"))
+    first = candidate_pairs(members.withColumn("label", F.col("id")), coarse, PIVOTS)
+    first = materialize(first, "first_pairs")
+    links = materialize(similar(pairs_in(first), texts), "first_links")
+    # A group of several blocks was not seen whole, so it is open in any case.
+    large, small = members.where(F.col("members") > BLOCK), members.where(F.col("members") <= BLOCK)
+    members = large.unionByName(in_open_groups(small, first))
+    apart = materialize(still_apart(members, links), "apart_after_first")
+    nearest = materialize(candidate_pairs(apart, coarse, nearest=True), "nearest_pairs")
+    links = materialize(links.unionByName(similar(pairs_in(nearest), texts)), "nearest_links")
+    members = in_open_groups(apart.select(*members.columns), nearest)
+    apart = materialize(still_apart(members, links), "still_apart")
+    last = materialize(pairs_in(candidate_pairs(apart, fine)), "last_pairs")
     links = links.unionByName(similar(last, texts))
     links = links.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     found = components(links).withColumnRenamed("node", "id")
