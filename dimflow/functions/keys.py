@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 KEY_LENGTH = 23  # a device key is the first 23 characters of a reading id
 LAST_SECOND = (2**63 - 1) // 10**6  # timestamps count microseconds
+#: The epoch seconds of the years 1 to 9999.
+CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"  # text form of a reading time
 
 

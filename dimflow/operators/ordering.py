@@ -17,6 +17,22 @@ def time_bucket(ts: Column, unit: str = "day") -> Column:
     return F.date_trunc(unit, ts)
 
 
+def with_previous(df: DataFrame, keys: list[str], time_col: str, value: str) -> DataFrame:
+    """``(keys, time_col, value, previous, is_first)``: each row with the value of its key's row before it.
+
+    Times must be unique within a key.  ``df`` is read twice.
+    """
+    seq = sequence_by_key(df, keys, [time_col], time_col, lead_cols=(time_col, value))
+    none = F.lit(None).cast(df.schema[value].dataType)
+    own = F.struct(F.col(time_col), F.col(value), none.alias("previous"), F.lit(True).alias("is_first"))
+    following = F.struct(
+        F.col(f"next_{time_col}").alias(time_col), F.col(f"next_{value}").alias(value),
+        F.col(value).alias("previous"), F.lit(False).alias("is_first"),
+    )
+    rows = F.array(F.when(F.col("seq") == 1, own), F.when(F.col(f"next_{time_col}").isNotNull(), following))
+    return seq.select(*keys, F.inline(F.array_compact(rows)))
+
+
 def sequence_by_key(
     df: DataFrame,
     keys: list[str],

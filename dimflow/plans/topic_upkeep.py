@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from dimflow import session
 from dimflow.functions.avro_binary import encode_framed
-from dimflow.functions.keys import prefix_key
+from dimflow.functions.keys import CALENDAR_SECONDS, prefix_key
 from dimflow.operators import decode
 from dimflow.operators.changelog import current_table
+from dimflow.operators.ordering import with_previous
 from dimflow.plans.prepare import AVRO, as_topic
 from dimflow.plans.topics import load_topics
 from dimflow.sources import tables
-from dimflow.sources.registry import DEVICES_SUBJECT, READINGS_SUBJECT, Registry
+from dimflow.sources.registry import DEVICES_SUBJECT, READINGS_SUBJECT, Registry, load_registry
 
 ENVELOPE = ["topic", "partition", "offset", "timestamp", "key", "value"]
 DESCRIPTION = ["d_desc", "optx_hostname", "device"]
@@ -95,3 +96,36 @@ def sync_devices_topic(spark: SparkSession, folder: str) -> DataFrame:
     wanted = spark.read.format(AVRO).load(f"{out_dir}/wanted")
     messages = device_changes_to(wanted, current_table(t.changes(), DESCRIPTION), t.registry)
     return append_to_topic(messages, t.raw_devices, f"{out_dir}/devices").select("topic", "key", "value")
+
+
+def description_changes(dump: DataFrame) -> DataFrame:
+    """``(join_key, timestamp, description)``: each device's first description and every one that differs from the last.
+
+    Of several descriptions for one time, the greatest counts.
+    """
+    usable = dump.where(F.col("_id").isNotNull() & F.col("m_time").between(*CALENDAR_SECONDS))
+    rows = usable.select(
+        prefix_key(F.col("_id")).alias("join_key"), F.timestamp_seconds("m_time").alias("timestamp"), F.struct(*DESCRIPTION).alias("description")
+    )
+    described = rows.groupBy("join_key", "timestamp").agg(F.max("description").alias("description"))
+    described = with_previous(session.materialize(described, "descriptions"), ["join_key"], "timestamp", "description")
+    changed = F.col("is_first") | ~F.col("description").eqNullSafe(F.col("previous"))
+    return described.where(changed).select("join_key", "timestamp", "description")
+
+
+def derive_device_changelog(spark: SparkSession, folder: str, partitions: int = 8) -> DataFrame:
+    """Publish the devices changelog that a wide dump implies: a message for every change of a description over time.
+
+    Messages carry the time of the change and are published in its order, so
+    that the streaming joins see each device's versions as they came.
+    """
+    session.prepare(spark)
+    schema = load_registry(tables.read_table(spark, folder, tables.SCHEMA_VERSIONS)).by_version(DEVICES_SUBJECT, 1)
+    changes = description_changes(tables.read_spread(spark, folder, tables.METRIC_DUMP))
+    fields = {"join_key": F.col("join_key"), **{name: F.col(f"description.{name}") for name in DESCRIPTION}}
+    messages = changes.select(
+        F.lit("devices").alias("topic"), F.encode("join_key", "UTF-8").alias("key"), encode_framed(schema, fields).alias("value"), "timestamp"
+    )
+    path = session.new_run_dir(spark, "derived_devices")
+    as_topic(messages.orderBy("timestamp", "key"), partitions, F.col("timestamp")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select("topic", "key", "value", "timestamp")
