@@ -146,3 +146,14 @@ def test_devices_cluster_by_their_utilisation(spark, tmp_path):
     clusters = {kind: {r.cluster for r in found if r.join_key.startswith(kind)} for kind in ("busy", "idle")}
     assert len(found) == 10 and all(len(c) == 1 for c in clusters.values()) and clusters["busy"] != clusters["idle"]
     assert {r.join_key.strip(): r.utilisation for r in found}["busy1"] == {"cpu": 0.81, "mem": 0.86}
+
+
+def test_repeated_rows_are_dealt_before_they_are_counted(spark, tmp_path):
+    spark.range(100).selectExpr(
+        "concat('device-', id % 90) _id", "'ip' ip", "'cpu' m_label", "if(id < 90, 0D, -0D) m_max", "1D m_val", "id % 90 m_time",
+        "'d' d_desc", "'h' optx_hostname", "'m' device",
+    ).write.parquet(f"{tmp_path}/metric_dump.parquet")
+    found = dump_reports.repeated_dump_rows(spark, str(tmp_path))
+    assert {(row._id, row.copies) for row in found.collect()} == {(f"device-{n}", 2) for n in range(10)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(_id"):]  # no task counts a whole input split
