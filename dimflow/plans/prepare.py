@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,15 +77,16 @@ def write_tables(spark: SparkSession, p: Prepared, out_dir: str) -> Prepared:
 def write_prepared(spark: SparkSession, p: Prepared, out_dir: str) -> DataFrame:
     """Write facts and dimension as Avro, the join as CSV and JSON; never overwrite.
 
-    The join is written once as Parquet and sorted again for each of the CSV
-    and JSON copies: files that are read back come in no certain order.
+    The join is written once as Parquet, and sorted once for the CSV and JSON
+    copies: the sorted rows stay on the executors' disks until both are written.
     Returns the join as written.
     """
     write_tables(spark, p, out_dir).joined.write.mode("errorifexists").parquet(f"{out_dir}/canonical")
     canonical = spark.read.parquet(f"{out_dir}/canonical")
-    in_order = canonical.orderBy(F.col("_id").asc_nulls_first())
+    in_order = canonical.orderBy(F.col("_id").asc_nulls_first()).persist(StorageLevel.DISK_ONLY)
     in_order.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/canonical_csv")
     in_order.write.mode("errorifexists").json(f"{out_dir}/canonical_json")
+    in_order.unpersist()
     return canonical.select(*JOINED_COLUMNS)
 
 
