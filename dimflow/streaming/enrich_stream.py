@@ -12,7 +12,7 @@ that order, which a source cut by arrival time guarantees.
 The stateful step keeps, per device, the current version and (buffered
 join) the waiting facts.  Spark checkpoints that state with the source
 offsets, so a stopped job resumes without losing or repeating a fact.
-A hot device is one task per micro-batch: bound the micro-batch size (for
+A hot device is a few tasks per micro-batch: bound the micro-batch size (for
 instance ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``).
 """
 
@@ -33,6 +33,8 @@ from dimflow.sources.registry import DEVICES_SUBJECT, READINGS_SUBJECT, Registry
 from dimflow.streaming import state_joins
 
 ENRICHED_SUBJECT = "enriched-value"
+DEVICE_SHARES = 128  # fixed for the life of a checkpoint, as is LANES
+LANES = 4  # shares among which one device's facts are dealt
 
 
 @dataclass(frozen=True)
@@ -94,24 +96,28 @@ def _struct_schema(fields: list[Field], extra: str = "") -> str:
     return cols + extra
 
 
+def _shares(rows: DataFrame) -> DataFrame:
+    """Deal devices to shares, and the facts of each device to several, each of which gets all its descriptions."""
+    lane = F.pmod(F.hash("partition", "offset"), F.lit(LANES))
+    lanes = F.when(F.col("side") == state_joins.SIDE_DIM, F.sequence(F.lit(0), F.lit(LANES - 1))).otherwise(F.array(lane))
+    share = F.pmod(F.hash("join_key"), F.lit(DEVICE_SHARES)) * LANES + F.col("lane")
+    return rows.withColumn("lane", F.explode(lanes)).withColumn("share", share).drop("lane")
+
+
 def stateful_join(rows: DataFrame, registry: Registry, mode: str, list_state: bool = True) -> DataFrame:
-    """Run the per-key step and return ``fact`` and ``dim`` structs (dim null when absent).
+    """Run the stateful step and return ``fact`` and ``dim`` structs (dim null when absent).
 
-    ``list_state`` (buffered mode) keeps waiting facts as list state, so a
-    device's backlog is never rewritten; otherwise all of a key's state is one
-    value.
+    Waiting facts (buffered mode) are kept in chunks, so a device's backlog is
+    never rewritten; without ``list_state`` all of a key's state is one value.
     """
-    if mode == "buffered" and list_state:
-        joined = rows.groupBy("join_key").transformWithStateInPandas(
-            state_joins.BufferedListJoin(), state_joins.OUTPUT_SCHEMA, "Append", "None"
+    if mode == "left" or (mode == "buffered" and list_state):
+        joined = _shares(rows).groupBy("share").transformWithStateInPandas(
+            state_joins.SharedJoin(holds=mode == "buffered"), state_joins.OUTPUT_SCHEMA, "Append", "None"
         )
-    elif mode in ("left", "buffered"):
-        if mode == "left":
-            step, state_schema = state_joins.left_join_step, state_joins.LEFT_STATE_SCHEMA
-        else:
-            step, state_schema = state_joins.buffered_join_step, state_joins.BUFFERED_STATE_SCHEMA
+    elif mode == "buffered":
         joined = rows.groupBy("join_key").applyInPandasWithState(
-            step, state_joins.OUTPUT_SCHEMA, state_schema, "append", GroupStateTimeout.NoTimeout
+            state_joins.buffered_join_step, state_joins.OUTPUT_SCHEMA, state_joins.BUFFERED_STATE_SCHEMA,
+            "append", GroupStateTimeout.NoTimeout,
         )
     else:
         raise ValueError(f"unknown join mode {mode!r}")
@@ -233,7 +239,7 @@ def held_facts(spark: SparkSession, checkpoint: str, registry: Registry, list_st
     )
     if list_state:
         state = spark.read.format("statestore").option("stateVarName", "held").load(checkpoint)
-        held = state.select(F.col("list_element.fact").alias("fact"))
+        held = state.select(F.explode("user_map_value.facts").alias("fact"))
     else:
         state = spark.read.format("statestore").load(checkpoint)
         held = state.select(F.explode("value.groupState.held").alias("fact"))
