@@ -12,8 +12,8 @@ that order, which a source cut by arrival time guarantees.
 The stateful step keeps, per device, the current version and (buffered
 join) the waiting facts.  Spark checkpoints that state with the source
 offsets, so a stopped job resumes without losing or repeating a fact.
-A hot device is a few tasks per micro-batch: bound the micro-batch size (for
-instance ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``).
+A hot device is a few tasks per micro-batch: the micro-batch size (for instance
+``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``) bounds their time, not their memory.
 """
 
 from __future__ import annotations
@@ -111,7 +111,7 @@ def stateful_join(rows: DataFrame, registry: Registry, mode: str, list_state: bo
     never rewritten; without ``list_state`` all of a key's state is one value.
     """
     if mode == "left" or (mode == "buffered" and list_state):
-        joined = _shares(rows).groupBy("share").transformWithStateInPandas(
+        joined = _shares(rows.withColumn("ts", F.unix_micros("ts"))).groupBy("share").transformWithStateInPandas(
             state_joins.SharedJoin(holds=mode == "buffered"), state_joins.OUTPUT_SCHEMA, "Append", "None"
         )
     elif mode == "buffered":
