@@ -107,8 +107,8 @@ def _shares(rows: DataFrame) -> DataFrame:
 def stateful_join(rows: DataFrame, registry: Registry, mode: str, list_state: bool = True) -> DataFrame:
     """Run the stateful step and return ``fact`` and ``dim`` structs (dim null when absent).
 
-    Waiting facts (buffered mode) are kept in chunks, so a device's backlog is
-    never rewritten; without ``list_state`` all of a key's state is one value.
+    Waiting facts (buffered mode) are kept in chunks, of which only those with
+    released facts are written again; without ``list_state`` all of a key's state is one value.
     """
     if mode == "left" or (mode == "buffered" and list_state):
         joined = _shares(rows.withColumn("ts", F.unix_micros("ts"))).groupBy("share").transformWithStateInPandas(
